@@ -32,6 +32,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
