@@ -34,12 +34,12 @@ def _norm(v):
         return v
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return _norm(v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     return v
 
 
@@ -47,6 +47,8 @@ def _sort_key(row):
     def k(x):
         if isinstance(x, (int, float)) and not isinstance(x, bool):
             return f"{float(x):.6e}"
+        if isinstance(x, tuple):
+            return "(" + ",".join(k(y) for y in x) + ")"
         return str(x)
     return tuple((x is None, k(x)) for x in row)
 
