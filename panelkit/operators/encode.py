@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import checkpoint
 from panelkit.spec import quote
 
 
 def dense_index(values: DataFrame, col: str, out: str = "index") -> DataFrame:
     """Ids 0..K-1 for the distinct non-null values of ``col`` in ascending (code point) order."""
-    ordered = (values.select(F.col(quote(col)).alias("_v")).where(F.col("_v").isNotNull())
-               .distinct().orderBy("_v")
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id())).checkpoint()
+    ordered = checkpoint(values.select(F.col(quote(col)).alias("_v")).where(F.col("_v").isNotNull())
+                         .distinct().orderBy("_v")
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_mono", F.monotonically_increasing_id()))
     per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = per_part.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.session import checkpoint
 from panelkit.operators.profile import correlation_matrix
 from panelkit.spec import quote
 
@@ -158,7 +159,7 @@ def recursive_elimination(df: DataFrame, candidates: Sequence[str], target: str,
     candidates removed after it. Ties in importance drop the later candidate.
     The training frame is checkpointed once so every refit reads the same data.
     """
-    data = df.select(*[quote(c) for c in candidates], quote(target)).checkpoint()
+    data = checkpoint(df.select(*[quote(c) for c in candidates], quote(target)))
     remaining = list(candidates)
     removed: list[str] = []
     while len(remaining) > keep:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.session import checkpoint
 from panelkit.operators import impute, outliers
 from panelkit.plans.common import CLEAN_PANEL_SQL, NOTEBOOK_TRAIN_END, SPEC, panel
 from panelkit.spec import MEASURES
@@ -106,7 +107,7 @@ IMPUTE_BY_RULE_SQL = CLEAN_PANEL_SQL + (
 
 def impute_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remaining investment gaps filled by a 150-tree forest fitted where investment is known."""
-    ruled = impute.impute_by_rule(panel(spark, tables_dir), SPEC, LEVEL_COLUMNS, RATE_COLUMNS).checkpoint()
+    ruled = checkpoint(impute.impute_by_rule(panel(spark, tables_dir), SPEC, LEVEL_COLUMNS, RATE_COLUMNS))
     target = "investment"
     predictors = [m for m in MEASURES if m != target] + ["year"]
     imp = impute.ModelImputer(target, predictors, num_trees=150, seed=42).fit(ruled)

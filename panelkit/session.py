@@ -40,6 +40,15 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
         sc.setCheckpointDir((root or work_root(spark)).rstrip("/") + "/rdd")
 
 
+def checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive the loss of executors, unlike local ones.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def dataset_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stage folder for one job over one input folder, stable across reruns."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]

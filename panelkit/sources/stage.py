@@ -91,6 +91,15 @@ class StageStore:
     def exists(self, stage: str) -> bool:
         return self._committed(self.path(stage)) is not None
 
+    def reused(self, stage: str) -> DataFrame | None:
+        """The committed table of ``stage`` in this run when resuming, else None."""
+        if not self.resume:
+            return None
+        done = self._committed(self.path(stage))
+        if done is not None and stage not in self.skipped:
+            self.skipped.append(stage)
+        return done
+
     def write(self, stage: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.path(stage)
         if self.resume:
