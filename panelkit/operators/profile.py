@@ -90,17 +90,26 @@ def profile_columns(df: DataFrame, approx_distinct: bool = False) -> DataFrame:
     return out.withColumn("rank", rank)
 
 
-def distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count, exact NULL count and a HyperLogLog distinct estimate per column, in one pass."""
+def distinct_estimates(df: DataFrame, rsd: float = 0.02, exact_below: int = 100_000) -> DataFrame:
+    """Row count, exact NULL count and a distinct-value estimate per column.
+
+    One pass computes HyperLogLog sketches for every column. HyperLogLog is
+    least accurate for small counts, so columns estimated below
+    ``exact_below`` get an exact distinct count in a second pass; hashing a
+    few thousand distinct values is cheap however many rows there are.
+    """
     cols = df.columns
     row = df.agg(F.count(F.lit(1)).alias("_rows"), *[
         x for i, c in enumerate(cols) for x in (
             (F.count(F.lit(1)) - F.count(F.col(quote(c)))).alias(f"_m{i}"),
-            F.approx_count_distinct(F.col(quote(c)), rsd).alias(f"_d{i}"))])
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col("_rows").cast("long").alias("rows"),
-                 F.col(f"_m{i}").cast("long").alias("missing"), F.col(f"_d{i}").cast("long").alias("distinct_estimate"))
-        for i, c in enumerate(cols)])).alias("_kv")).select("_kv.*")
+            F.approx_count_distinct(F.col(quote(c)), rsd).alias(f"_d{i}"))]).first()
+    est = {c: row[f"_d{i}"] for i, c in enumerate(cols)}
+    small = [c for c in cols if est[c] < exact_below]
+    if small:
+        exact = df.agg(*[F.count_distinct(F.col(quote(c))).alias(c) for c in small]).first()
+        est.update({c: exact[c] for c in small})
+    rows = [(c, row["_rows"], row[f"_m{i}"], est[c]) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "column string, rows bigint, missing bigint, distinct_estimate bigint")
 
 
 def _corr(a: str, b: str):
