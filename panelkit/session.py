@@ -49,6 +49,19 @@ def checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df, max_rows: int = 2_000_000):
+    """Mark ``df`` for broadcasting when a count shows it has at most ``max_rows`` rows.
+
+    For small sides derived at run time (whose size the planner cannot
+    estimate) this replaces a shuffle of the large side with a broadcast;
+    above the bound the plain DataFrame is returned and Spark shuffles both
+    sides (with adaptive skew handling).
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def dataset_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stage folder for one job over one input folder, stable across reruns."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]

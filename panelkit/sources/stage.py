@@ -35,17 +35,19 @@ def normalise_measures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def clean_panel(df: DataFrame, spec: PanelSpec | None = None, measures: Sequence[str] = MEASURES,
                 cluster: bool = True) -> DataFrame:
-    """Normalise non-finite measures to NULL and keep exact repeated rows once.
+    """Normalise non-finite measures to NULL and keep repeated rows once.
 
-    With ``cluster`` the rows are hash-partitioned by entity first; the
-    de-duplication and every later per-entity window then reuse that one
-    exchange instead of shuffling again.
+    A stage panel comes out of a pivot, so rows that agree on (entity, time)
+    are copies of one another; de-duplicating on that key alone lets Spark
+    read only the columns a job uses. With ``cluster`` the rows are
+    hash-partitioned by entity first; the de-duplication and every later
+    per-entity window then reuse that one exchange instead of shuffling again.
     """
     spec = spec or PanelSpec()
-    out = normalise_measures(df, measures)
+    out = normalise_measures(df, [m for m in measures if m in df.columns])
     if cluster:
         out = out.repartition(F.col(spec.entity))
-    return out.dropDuplicates()
+    return out.dropDuplicates(spec.keys)
 
 
 def read_stage_panel(spark: SparkSession, path: str, spec: PanelSpec | None = None,
