@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import reshape
-from panelkit.session import dataset_root
+from panelkit.session import dataset_root, spread
 from panelkit.sources import catalog, payloads
 from panelkit.sources.observations import ObservationTable
 from panelkit.sources.stage import StageStore
@@ -23,7 +23,7 @@ SIDE_RATE_YEARS = (1980, 2024)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "responses")
+    return spread(read_table(spark, tables_dir, "responses"))
 
 
 def parse_indicator_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,16 +80,15 @@ FROM d WHERE regexp_full_match(yk, '[0-9]+') AND TRY_CAST(yk AS INTEGER) BETWEEN
 """
 
 
-def record_audit(responses: DataFrame, indicators: DataFrame) -> DataFrame:
+def audit_from_exploded(exploded: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per catalog indicator (fetched, main or bulk): response outcomes and usable record counts."""
     cat = indicators.where(F.col("fetched") & F.col("source").isin("main", "bulk")).select("indicator_code", "metric")
-    outcome = responses.select("indicator_code",
-                               payloads.record_outcome(F.col("status"), F.col("body")).alias("outcome"))
-    counts = outcome.groupBy("indicator_code").agg(
+    first_row = F.coalesce(F.col("position"), F.lit(0)) == 0
+    counts = exploded.where(first_row).groupBy("indicator_code").agg(
         *[F.count(F.when(F.col("outcome") == o, 1)).alias(o)
           for o in (payloads.OK, payloads.HTTP_ERROR, payloads.EMPTY, payloads.NO_DATA)])
-    per_area = payloads.parse_indicator_records(responses, *MAIN_YEARS).select("indicator_code")
-    bulk = payloads.parse_bulk_records(responses).where(F.col("value").isNotNull()).select(
+    per_area = payloads.indicator_rows(exploded, *MAIN_YEARS).select("indicator_code")
+    bulk = payloads.bulk_rows(exploded).where(F.col("value").isNotNull()).select(
         F.col("indicator").alias("indicator_code"))
     recs = per_area.unionByName(bulk).groupBy("indicator_code").agg(F.count(F.lit(1)).alias("records"))
     out = cat.join(counts, "indicator_code", "left").join(recs, "indicator_code", "left")
@@ -98,6 +97,11 @@ def record_audit(responses: DataFrame, indicators: DataFrame) -> DataFrame:
     return out.withColumn("is_error", F.col("records") == 0)
 
 
+def record_audit(responses: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The audit of landed responses, parsing each body once."""
+    return audit_from_exploded(payloads.explode_with_outcome(responses), indicators)
+
+
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response outcomes and usable records per catalog indicator; flags indicators yielding nothing."""
     return record_audit(_responses(spark, tables_dir), read_table(spark, tables_dir, "indicators"))
@@ -164,12 +168,10 @@ FROM oc LEFT JOIN vc ON oc.indicator_code = vc.Metric
 """
 
 
-def build_wide_panel(responses: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
-    """The wide yearly panel from per-area main-source responses: mean value per area, year and metric."""
+def wide_from_long(long: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+    """The wide yearly panel from usable per-area rows: mean value per area, year and main metric."""
     pairs = catalog.catalog_metrics(indicators, ("main",))
-    codes = {c: m for c, m in pairs}
-    main = responses.where(F.col("indicator_code").isin(list(codes)))
-    long = payloads.parse_indicator_records(main, *MAIN_YEARS)
+    long = long.where(F.col("indicator_code").isin([c for c, _ in pairs]))
     long = catalog.resolve_names(long, "area_code", areas, "country")
     metric = F.create_map(*[x for c, m in pairs for x in (F.lit(c), F.lit(catalog.metric_column_name(m)))])
     long = long.withColumn("metric", metric[F.col("indicator_code")])
@@ -179,20 +181,33 @@ def build_wide_panel(responses: DataFrame, indicators: DataFrame, areas: DataFra
     return wide.select("country", F.col("year").cast("int").alias("year"), *order)
 
 
+def build_wide_panel(responses: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+    """The wide yearly panel from per-area main-source responses."""
+    codes = [c for c, _ in catalog.catalog_metrics(indicators, ("main",))]
+    main = responses.where(F.col("indicator_code").isin(codes))
+    return wide_from_long(payloads.parse_indicator_records(main, *MAIN_YEARS), indicators, areas)
+
+
 def _daily_store(spark: SparkSession, tables_dir: str, run_id: str | None = None, resume: bool = False) -> StageStore:
     return StageStore(spark, dataset_root(spark, tables_dir, "daily"), run_id=run_id, resume=resume)
 
 
 def ingest_main_indicators(spark: SparkSession, tables_dir: str, store: StageStore | None = None) -> DataFrame:
-    """Scheduled ingest stage: landed main-source responses to the wide panel, committed as a stage."""
+    """Scheduled ingest stage: landed main-source responses to the wide panel, committed as a stage.
+
+    Bodies are parsed once into a staged table of records with each
+    response's outcome; the audit (skipped responses and usable records per
+    indicator) and the wide panel are both computed from it.
+    """
     store = store or _daily_store(spark, tables_dir)
     responses, indicators = _responses(spark, tables_dir), read_table(spark, tables_dir, "indicators")
-    audit = store.write("ingest_audit", record_audit(responses, indicators))
-    skipped = audit.where(F.col("http_error") + F.col("empty") + F.col("no_data") > 0).collect()
-    for r in skipped:
+    exploded = store.write("parsed_responses", payloads.explode_with_outcome(responses))
+    audit = store.write("ingest_audit", audit_from_exploded(exploded, indicators))
+    for r in audit.where(F.col("http_error") + F.col("empty") + F.col("no_data") > 0).collect():
         log.info("indicator %s skipped %d http errors, %d empty and %d no-data responses",
                  r["indicator_code"], r["http_error"], r["empty"], r["no_data"])
-    wide = build_wide_panel(responses, indicators, read_table(spark, tables_dir, "areas"))
+    long = payloads.indicator_rows(exploded, *MAIN_YEARS)
+    wide = wide_from_long(long, indicators, read_table(spark, tables_dir, "areas"))
     return store.write("wide_panel", wide)
 
 

@@ -49,6 +49,18 @@ def checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def spread(df):
+    """Round-robin ``df`` over the cluster's default parallelism when it has fewer partitions.
+
+    A few large files (or one file with a single row group) scan as a handful
+    of tasks; spreading their rows before CPU-heavy work such as JSON parsing
+    uses every core. Inputs that already scan as many partitions are returned
+    unchanged, so large inputs are never reshuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def broadcast_if_small(df, max_rows: int = 2_000_000):
     """Mark ``df`` for broadcasting when a count shows it has at most ``max_rows`` rows.
 
