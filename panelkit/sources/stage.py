@@ -126,6 +126,14 @@ class StageStore:
             raise StageMissingError(f"no committed version of stage {stage} under {self.root}")
         return runs[-1]
 
+    def read_run(self, stage: str) -> DataFrame:
+        """The committed version of ``stage`` written under this store's run id."""
+        path = self.path(stage)
+        done = self._committed(path)
+        if done is None:
+            raise StageMissingError(f"stage {stage} has no committed version in run {self.run_id}")
+        return done
+
     def read(self, stage: str) -> DataFrame:
         """The newest committed version of ``stage``."""
         path = self.path(stage, self.latest_run(stage))
