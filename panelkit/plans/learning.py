@@ -104,8 +104,9 @@ def forecast_multi_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = sequences.latest_window(p, NEXT_STEP_FEATURES, SPEC, 5).withColumnRenamed("last_year", "year")
     latest = latest.where(~sequences.has_null(F.col("x")))
     out = latest.select("country", "year")
+    complete = samples.where(~F.exists("y", lambda v: v.isNull()))
     for i, (target, name) in enumerate(MULTI_TARGETS.items()):
-        labelled = samples.withColumn("y", F.get(F.col("y"), i)).where(F.col("y").isNotNull())
+        labelled = complete.withColumn("y", F.get(F.col("y"), i))
         model = _forecaster(target).fit(labelled)
         out = out.join(model.predict(latest, out=name).select("country", name), "country", "left")
     return out.select("country", (F.col("year") + 1).cast("int").alias("year"), *MULTI_TARGETS.values())

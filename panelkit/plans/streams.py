@@ -9,10 +9,15 @@ from panelkit.sources.stage import StageStore
 from panelkit.streaming.responses import LONG_COLUMNS, run_until_caught_up
 
 
+# Landed files per micro-batch: bounds the work of one batch however much has piled up.
+FILES_PER_BATCH = 1000
+
+
 def stream_indicator_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the landed responses of ``tables_dir`` as a stream into a long observation table."""
     root = dataset_root(spark, tables_dir, "stream")
     run = StageStore(spark, root).run_id
     source = f"{tables_dir.rstrip('/')}/responses[.]parquet"
-    out = run_until_caught_up(spark, source, f"{root}/{run}/long", f"{root}/{run}/checkpoint")
+    out = run_until_caught_up(spark, source, f"{root}/{run}/long", f"{root}/{run}/checkpoint",
+                              max_files_per_trigger=FILES_PER_BATCH)
     return out.select(*LONG_COLUMNS)
