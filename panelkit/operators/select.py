@@ -139,7 +139,7 @@ def boosted_importances(df: DataFrame, features: Sequence[str], target: str, max
                      F.col(quote(target)).cast("double").alias("_y"))
     data = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(feats))], outputCol="_x").transform(data)
     gbt = GBTRegressor(featuresCol="_x", labelCol="_y", maxIter=max_iter, stepSize=step_size, maxDepth=max_depth,
-                       seed=seed, checkpointInterval=10, cacheNodeIds=True)
+                       seed=seed, checkpointInterval=25)
     imp = gbt.fit(data).featureImportances.toArray()
     return {c: float(imp[i]) if i < len(imp) else 0.0 for i, c in enumerate(feats)}
 

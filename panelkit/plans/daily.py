@@ -136,7 +136,7 @@ def prepare_clean_panel(spark: SparkSession, tables_dir: str, store: StageStore
     out = store.write("clean_panel", clean)
     for target, imp in models.items():
         if imp.model is not None:
-            imp.model.write().save(store.path(f"impute_model_{target}"))
+            store.save_model(f"impute_model_{target}", imp.model)
     return out
 
 
@@ -168,7 +168,7 @@ def select_and_scale_features(spark: SparkSession, tables_dir: str, store: Stage
                                                                     rates(spark, tables_dir))), ["split"])
     scaled, scaler, sel = select_and_scale(spark, feats)
     store.write("selection_report", report_frame(spark, sel))
-    scaler.save(spark, store.path("scaler"))
+    store.save_model("scaler", scaler)
     return store.write("scaled", scaled, partition_by=["split"])
 
 
@@ -179,7 +179,7 @@ def train_and_evaluate_forecaster(spark: SparkSession, tables_dir: str, store: S
     cols = [TARGET, *ENGINEERED]
     samples = window_samples(feats, cols)
     model = fit_forecaster(samples, cols)
-    model.model.write().save(store.path("forecaster"))
+    store.save_model("forecaster", model.model)
     bt = store.write("backtest", backtest(model, samples))
     m = store.write("test_metrics", test_metrics(bt)).first()
     if m is not None:
@@ -213,8 +213,8 @@ def run_daily(spark: SparkSession, tables_dir: str, run_id: str | None = None, r
         clean_df, models = prepare(clean_panel(wide, SPEC), side, num_trees=num_trees)
         clean = store.write("clean_panel", clean_df)
         for target, imp in models.items():
-            if imp.model is not None and not store.exists(f"impute_model_{target}"):
-                imp.model.write().save(store.path(f"impute_model_{target}"))
+            if imp.model is not None:
+                store.save_model(f"impute_model_{target}", imp.model)
     maybe_stop("clean_panel")
     feats = store.write("features", features_table(clean), ["split"])
     maybe_stop("features")
@@ -224,7 +224,7 @@ def run_daily(spark: SparkSession, tables_dir: str, run_id: str | None = None, r
     else:
         scaled_df, scaler, sel = select_and_scale(spark, feats, gbt_iter=gbt_iter)
         store.write("selection_report", report_frame(spark, sel))
-        scaler.save(spark, store.path("scaler"))
+        store.save_model("scaler", scaler)
         scaled = store.write("scaled", scaled_df, ["split"])
         chosen = sel.selected
     maybe_stop("scaled")

@@ -109,13 +109,31 @@ class StageStore:
             if done is not None:
                 self.skipped.append(stage)
                 return done
-        writer = df.write.mode("overwrite" if self.resume else "errorifexists")
+        # A stopped attempt may have left an uncommitted folder; appending keeps
+        # whatever it left (nothing committed, so nothing is read twice).
+        writer = df.write.mode("append" if self.resume else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.written.append(stage)
         return self.spark.read.parquet(path)
 
+    def save_model(self, name: str, model) -> None:
+        """Save an MLlib model (or anything with ``save(spark, path)``) under this run, once.
+
+        A restarted run finds the model its earlier attempt saved and keeps it.
+        """
+        path = self.path(name)
+        try:
+            if hasattr(model, "write"):
+                model.write().save(path)
+            else:
+                model.save(self.spark, path)
+        except Exception as exc:
+            if "already exists" not in str(exc).lower():
+                raise
+        self.written.append(name)
+
     def latest_run(self, stage: str) -> str:
         try:
             files = self.spark.read.parquet(f"{self.root}/{stage}").inputFiles()

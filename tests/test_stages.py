@@ -76,14 +76,18 @@ def test_resumed_flow_equals_uninterrupted_run(spark):
     from panelkit.plans import daily
     from panelkit.session import dataset_root
 
+    import uuid
+
     d = data_dir("sf0.001")
-    whole = daily.run_daily(spark, d, run_id="whole", num_trees=5, gbt_iter=5)
+    tag = uuid.uuid4().hex[:8]
+    whole_id, again_id = f"whole-{tag}", f"again-{tag}"
+    whole = daily.run_daily(spark, d, run_id=whole_id, num_trees=5, gbt_iter=5)
     with pytest.raises(daily.StopRequested):
-        daily.run_daily(spark, d, run_id="again", stop_after="features", num_trees=5, gbt_iter=5)
-    resumed = daily.run_daily(spark, d, run_id="again", resume=True, num_trees=5, gbt_iter=5)
+        daily.run_daily(spark, d, run_id=again_id, stop_after="features", num_trees=5, gbt_iter=5)
+    resumed = daily.run_daily(spark, d, run_id=again_id, resume=True, num_trees=5, gbt_iter=5)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, resumed.collect()))
     root = dataset_root(spark, d, "daily_flow")
     for stage in ("wide_panel", "side_panel", "clean_panel", "features", "scaled"):
-        a = StageStore(spark, root, run_id="whole").read_run(stage)
-        b = StageStore(spark, root, run_id="again").read_run(stage)
+        a = StageStore(spark, root, run_id=whole_id).read_run(stage)
+        b = StageStore(spark, root, run_id=again_id).read_run(stage)
         assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).count() == 0, stage
