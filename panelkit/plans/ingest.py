@@ -345,3 +345,31 @@ SELECT area_code, indicator_code, year, area_name, metric, value, loaded_at FROM
              CASE WHEN NOT isnan(value) THEN value END DESC NULLS LAST, area_name DESC, metric DESC) AS rk
   FROM observations) t WHERE rk = 1
 """
+
+
+def _column_name(metric: str) -> str:
+    import re
+
+    return re.sub(r"[^0-9a-z]+", "_", metric.strip().lower()).strip("_")
+
+
+def align_bulk_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The paged all-area series side by side: one row per (country, country_id, year), one column per
+    bulk metric of the catalog, NULL keys matching NULL keys; repeated reports of a key are averaged."""
+    indicators = read_table(spark, tables_dir, "indicators")
+    pairs = catalog.catalog_metrics(indicators, ("bulk",))
+    rows = payloads.parse_bulk_records(_responses(spark, tables_dir))
+    frames = {_column_name(m): rows.where(F.col("indicator") == c) for c, m in sorted(pairs, key=lambda p: p[1])}
+    keys = ["country", "country_id", "year"]
+    return reshape.align(frames, keys).select(*keys, *sorted(frames))
+
+
+ALIGN_BULK_INDICATORS_SQL = _RECORDS_SQL + """,
+b AS (SELECT json_extract_string(rec, '$.country.value') AS country, json_extract_string(rec, '$.country.id') AS country_id,
+        year, value, indicator_code FROM g WHERE request_area = 'all' AND year IS NOT NULL)
+SELECT country, country_id, year::INTEGER AS year,
+  avg(value) FILTER (WHERE indicator_code = 'QG.TAX.REV.PC') AS tax_revenue,
+  avg(value) FILTER (WHERE indicator_code = 'QL.JOB.SRV.PC') AS unemployment_rate_labour_survey
+FROM b WHERE indicator_code IN (SELECT indicator_code FROM indicators WHERE source = 'bulk' AND fetched)
+GROUP BY country, country_id, year
+"""

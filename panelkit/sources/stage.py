@@ -51,13 +51,14 @@ def clean_panel(df: DataFrame, spec: PanelSpec | None = None, measures: Sequence
 
 
 def read_stage_panel(spark: SparkSession, path: str, spec: PanelSpec | None = None,
-                     cluster: bool = True) -> DataFrame:
+                     cluster: bool = True, fmt: str = "parquet") -> DataFrame:
     """Load a wide stage panel with its declared schema, non-finite values as NULL, repeats once.
 
-    Raises when the table is missing or a declared column is absent.
+    ``fmt`` is ``parquet`` or ``csv`` (a header CSV as older stages were
+    stored). Raises when the table is missing or a declared column is absent.
     """
     try:
-        raw = read_declared(spark, path, PANEL_SCHEMA)
+        raw = read_declared(spark, path, PANEL_SCHEMA, fmt)
     except AnalysisException as exc:
         raise StageMissingError(f"stage table {path} is missing") from exc
     return clean_panel(raw, spec, cluster=cluster)
@@ -102,6 +103,12 @@ class StageStore:
             self.skipped.append(stage)
         return done
 
+    def write_csv(self, stage: str, df: DataFrame) -> str:
+        """Commit ``df`` as a header CSV version of ``stage`` (an export for other tools); returns its path."""
+        path = self.path(stage)
+        df.write.mode("errorifexists").option("header", True).csv(path)
+        return path
+
     def write(self, stage: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.path(stage)
         if self.resume:

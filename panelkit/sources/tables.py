@@ -86,13 +86,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` and project it onto ``schema``.
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` (Parquet, or header CSV with ``fmt='csv'``) and project it onto ``schema``.
 
     Fails when the path is missing or a declared column is absent; casts each
     column to its declared type so that downstream operators see one schema.
+    CSV is read without schema inference: every column as text, then cast.
     """
-    raw = spark.read.parquet(path)
+    if fmt == "csv":
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    else:
+        raw = spark.read.format(fmt).load(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:

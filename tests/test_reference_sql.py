@@ -28,7 +28,7 @@ CASES = [
     (ingest, n) for n in (
         "parse_indicator_records", "parse_bulk_records", "parse_nested_map", "ingest_audit", "side_ingest_audit",
         "select_indicators", "resolve_area_names", "stack_long_sources", "dedupe_observations",
-        "upsert_long_observations", "ingest_main_indicators", "ingest_exchange_rates")
+        "upsert_long_observations", "ingest_main_indicators", "ingest_exchange_rates", "align_bulk_indicators")
 ] + [
     (modeling, n) for n in (
         "standard_scale", "robust_scale", "variance_filter", "correlation_filter", "make_sequences_next_step",
