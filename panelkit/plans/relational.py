@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from panelkit.operators import encode
 from panelkit.plans.common import CLEAN_PANEL_SQL, TRAIN_END, panel, rates
 from panelkit.sources.tables import read_table
-from panelkit.spec import MEASURES
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,6 @@
 import math
 import tempfile
 
-from pyspark.sql import functions as F
 
 from panelkit.operators import reshape
 from panelkit.sources.stage import StageStore, read_stage_panel

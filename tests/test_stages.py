@@ -1,7 +1,6 @@
 """Stage tables, restarts of the stream and of the daily flow, and the keyed observation table."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.observations import ObservationTable, merge_latest
 from panelkit.sources.stage import StageMissingError, StageStore, read_stage_panel
-from panelkit.sources.tables import MissingColumnError, RESPONSES_SCHEMA, read_table
+from panelkit.sources.tables import MissingColumnError, read_table
 from panelkit.streaming.responses import run_until_caught_up
 from tests.oracle import data_dir
 
