@@ -1,4 +1,7 @@
-"""Small hand-computed cases for the window, cleaning, scaling, sequence and metric operators."""
+"""Small hand-computed cases for the window, cleaning, scaling, sequence and metric operators.
+
+The series are made up for the tests; expected values are computed by hand.
+"""
 
 import math
 

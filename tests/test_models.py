@@ -16,6 +16,7 @@ SPEC = PanelSpec("country", "year")
 
 
 def planted(spark, n=400, seed=1):
+    """Synthetic panel made up for the tests: y depends on a only."""
     rng = np.random.default_rng(seed)
     a, b, noise = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
     y = 3 * a + 0.1 * noise

@@ -1,4 +1,4 @@
-"""Reshaping helpers and CSV stage round trips."""
+"""Reshaping helpers and CSV stage round trips, on small rows made up for the tests."""
 
 import math
 import tempfile

@@ -52,6 +52,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
 
 
 def test_upsert_is_idempotent_and_order_free(spark):
+    # Observation rows made up for the test: a revision, a NaN report and NULL values.
     t = dt.datetime(2026, 1, 1)
     later = dt.datetime(2026, 2, 1)
     rows = [("A", "n", "I", "m", 2000, 1.0, t), ("A", "n", "I", "m", 2000, 2.0, later),
