@@ -41,3 +41,20 @@ def encode_entities(df: DataFrame, entity: str, train_filter, id_col: str = "ent
     everyone = df.select(entity).distinct()
     return (everyone.join(ids, entity, "left")
             .select(entity, id_col, F.lit(k).cast("int").alias(count_col)))
+
+
+def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str = "offset") -> DataFrame:
+    """Add the sum of ``value`` over all rows before each row in ``order`` (ties broken by row order).
+
+    Distributed: a range-partitioned sort, one total per partition (a
+    partition-sized table, broadcast), and a running sum inside each
+    partition. No task sees more than its own range.
+    """
+    ordered = checkpoint(df.orderBy(order).withColumn("_part", F.spark_partition_id()))
+    totals = ordered.groupBy("_part").agg(F.sum(value).alias("_t"))
+    part_off = totals.withColumn("_poff", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ordered.join(F.broadcast(part_off.select("_part", "_poff")), "_part")
+            .withColumn(out, F.col("_poff") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .drop("_part", "_poff"))

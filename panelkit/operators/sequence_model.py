@@ -53,6 +53,19 @@ def init_weights(num_entities: int, num_features: int, seed: int = 42, embed: in
     }
 
 
+REQUIRED_WEIGHTS = ("embedding", "lstm1_w", "lstm1_u", "lstm1_b", "lstm2_w", "lstm2_u", "lstm2_b", "bn_gamma",
+                    "bn_beta", "bn_mean", "bn_var", "dense_w", "dense_b", "out_w", "out_b")
+
+
+def load_weights(path: str) -> dict[str, np.ndarray]:
+    """Weights saved with ``numpy.savez`` under the names of ``init_weights``."""
+    with np.load(path) as data:
+        missing = [k for k in REQUIRED_WEIGHTS if k not in data]
+        if missing:
+            raise ValueError(f"{path} lacks weights {missing}")
+        return {k: data[k].astype(np.float32) for k in REQUIRED_WEIGHTS}
+
+
 def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-z))
 

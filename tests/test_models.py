@@ -113,3 +113,10 @@ def test_sequence_model_forward_is_deterministic():
     ids = np.array([0, 1, 2, 3])
     a, b = sequence_model.forward(w, ids, x), sequence_model.forward(w, ids, x)
     assert a.shape == (4,) and np.array_equal(a, b) and np.all(np.isfinite(a))
+
+
+def test_sequence_weights_round_trip(tmp_path):
+    w = sequence_model.init_weights(2, 3, seed=1)
+    np.savez(tmp_path / "w.npz", **w)
+    back = sequence_model.load_weights(str(tmp_path / "w.npz"))
+    assert all(np.array_equal(w[k], back[k]) for k in w)
