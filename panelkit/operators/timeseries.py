@@ -87,39 +87,58 @@ def add_features(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(features))
 
 
-def period_average_rank(df: DataFrame, value: str, out: str, period: str = "year",
-                        buckets: int = 128, accuracy: int = 10000) -> DataFrame:
-    """Ascending rank of ``value`` among the rows of the same period; ties share their mean rank.
-
-    NULL values get a NULL rank and do not count. Instead of one window per
-    period (one task holding a whole cross-section), values are cut into
-    ``buckets`` value ranges per period using approximate quantiles; ranks are
-    computed within each (period, range) and shifted by the number of values in
-    lower ranges. Equal values always fall in the same range, so ties stay exact.
-    """
+def _rank_within(df: DataFrame, value: str, out: str, by: list[str], buckets: int, accuracy: int) -> DataFrame:
+    """Average ascending rank of ``value`` within groups ``by`` (see ``period_average_rank``)."""
     x = F.col(quote(value))
     probs = [i / buckets for i in range(1, buckets)]
-    splits = df.where(x.isNotNull()).groupBy(period).agg(
-        F.percentile_approx(x, probs, accuracy).alias("_splits"))
-    with_b = df.join(splits, on=period, how="left").withColumn(
+    splits = df.where(x.isNotNull()).groupBy(*by).agg(F.percentile_approx(x, probs, accuracy).alias("_splits"))
+    with_b = df.join(splits, on=by, how="left").withColumn(
         "_bucket", F.coalesce(F.size(F.filter("_splits", lambda s: s < x)), F.lit(0))).drop("_splits")
-    in_bucket = Window.partitionBy(period, "_bucket").orderBy(x.asc_nulls_last())
-    ties = Window.partitionBy(period, "_bucket", quote(value))
+    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(x.asc_nulls_last())
+    ties = Window.partitionBy(*by, "_bucket", quote(value))
     ranked = with_b.withColumn(
         "_local", F.rank().over(in_bucket) + (F.count(x).over(ties) - F.lit(1)) / F.lit(2.0))
     offsets = (
-        with_b.groupBy(period, "_bucket").agg(F.count(x).alias("_n"))
+        with_b.groupBy(*by, "_bucket").agg(F.count(x).alias("_n"))
         .withColumn("_offset", F.coalesce(F.sum("_n").over(
-            Window.partitionBy(period).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .drop("_n")
     )
     return (
-        ranked.join(offsets, on=[period, "_bucket"], how="left")
+        ranked.join(offsets, on=[*by, "_bucket"], how="left")
         .withColumn(out, F.when(x.isNotNull(), (F.col("_offset") + F.col("_local")).cast("double")))
         .drop("_bucket", "_local", "_offset")
     )
 
 
+def period_average_rank(df: DataFrame, value: str, out: str, period: str = "year",
+                        buckets: int = 128, accuracy: int = 10000) -> DataFrame:
+    """Ascending rank of ``value`` among the rows of the same period; ties share their mean rank.
+
+    NULL values get a NULL rank and do not count. Instead of one window per
+    period (one task holding a whole cross-section), values are cut into
+    ``buckets`` value ranges per period using approximate quantiles; ranks are
+    computed within each (period, range) and shifted by the number of values in
+    lower ranges. Equal values always fall in the same range, so ties stay exact.
+    """
+    return _rank_within(df, value, out, [period], buckets, accuracy)
+
+
+def period_average_ranks(df: DataFrame, values: Mapping[str, str], keys: list[str], period: str = "year",
+                         buckets: int = 128, accuracy: int = 10000) -> DataFrame:
+    """Ranks of several columns within their period in one pass: one row per key, one rank column per entry.
+
+    The columns are unpivoted into (column, value) rows so a single windowed
+    pass ranks all of them, then pivoted back with one grouped aggregate.
+    """
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(o).alias("_col"), F.col(quote(c)).cast("double").alias("_v")) for c, o in values.items()
+    ])).alias("_kv")).select(*keys, "_kv._col", "_kv._v")
+    ranked = _rank_within(long, "_v", "_rank", [period, "_col"], buckets, accuracy)
+    return ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == o, F.col("_rank"))).alias(o)
+                                       for o in values.values()])
+
+
 def period_means(df: DataFrame, values: Mapping[str, str], period: str = "year") -> DataFrame:
     """Attach the cross-entity mean of each value column for the row's period.
 

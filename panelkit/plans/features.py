@@ -181,9 +181,9 @@ FROM p WINDOW wp AS (PARTITION BY country ORDER BY year ROWS BETWEEN 5 PRECEDING
 
 def period_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of GDP growth and inflation among all areas of the same year; ties share the mean rank."""
-    p = panel(spark, tables_dir, cluster=False).select("country", "year", "gdp_growth", "inflation_rate")
-    r = ts.period_average_rank(p, "gdp_growth", "growth_rank")
-    r = ts.period_average_rank(r, "inflation_rate", "inflation_rank")
+    p = panel(spark, tables_dir, cluster=False)
+    r = ts.period_average_ranks(p, {"gdp_growth": "growth_rank", "inflation_rate": "inflation_rank"},
+                                ["country", "year"])
     return r.select("country", "year", "growth_rank", "inflation_rank")
 
 
