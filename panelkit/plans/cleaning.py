@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.session import checkpoint
 from panelkit.operators import impute, outliers
-from panelkit.plans.common import CLEAN_PANEL_SQL, NOTEBOOK_TRAIN_END, SPEC, panel
+from panelkit.plans.common import CLEAN_PANEL_SQL, EARLY_TRAIN_END, SPEC, panel
 from panelkit.spec import MEASURES
 
 LEVEL_COLUMNS = ("gdp", "exports", "imports", "investment", "government_spending",
@@ -45,7 +45,7 @@ INTERPOLATE_LEVELS_SQL = CLEAN_PANEL_SQL + (
 def interpolate_forward_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward-only interpolation of all measures within each area and split (train to 2015)."""
     p = panel(spark, tables_dir).withColumn(
-        "split", F.when(F.col("year") <= NOTEBOOK_TRAIN_END, "train").otherwise("test"))
+        "split", F.when(F.col("year") <= EARLY_TRAIN_END, "train").otherwise("test"))
     out = impute.interpolate(p, MEASURES, SPEC.with_partition("split"), "forward")
     return out.select("country", "year", "split", *MEASURES)
 

@@ -9,10 +9,10 @@ from panelkit.sources.tables import read_table, table_path
 from panelkit.spec import MEASURES, PanelSpec
 
 SPEC = PanelSpec("country", "year")
-# Year cut points of the forecasting splits: train up to the first, validation
-# up to the second, test after it.
+# Year cut points of the forecasting splits: the early cut ends the short
+# training period (validation up to the main cut), the main cut ends training.
 TRAIN_END = 2018
-NOTEBOOK_TRAIN_END = 2015
+EARLY_TRAIN_END = 2015
 
 
 def panel(spark: SparkSession, tables_dir: str, cluster: bool = True) -> DataFrame:
@@ -29,7 +29,7 @@ def split_label(year_col, cut: int = TRAIN_END):
     return F.when(F.col(year_col) <= cut, F.lit("train")).otherwise(F.lit("test"))
 
 
-# DuckDB text of the cleaned panel, shared by the reference queries below it.
+# DuckDB text of the cleaned panel, shared by the DuckDB queries of the jobs.
 CLEAN_PANEL_SQL = (
     "WITH p AS (SELECT DISTINCT country, year, "
     + ", ".join(f"CASE WHEN isfinite({m}) THEN {m} END AS {m}" for m in MEASURES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import scalar, timeseries as ts
-from panelkit.plans.common import CLEAN_PANEL_SQL, NOTEBOOK_TRAIN_END, SPEC, TRAIN_END, panel, rates
+from panelkit.plans.common import CLEAN_PANEL_SQL, EARLY_TRAIN_END, SPEC, TRAIN_END, panel, rates
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +359,7 @@ def time_split_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     """train up to 2015, validation up to 2018, test after."""
     p = panel(spark, tables_dir, cluster=False)
     y = F.col("year")
-    split = (F.when(y <= NOTEBOOK_TRAIN_END, "train").when(y <= TRAIN_END, "validation").otherwise("test"))
+    split = (F.when(y <= EARLY_TRAIN_END, "train").when(y <= TRAIN_END, "validation").otherwise("test"))
     return p.select("country", "year", split.alias("split"))
 
 

@@ -12,7 +12,7 @@ from panelkit.operators import impute, metrics, select, sequences
 from panelkit.operators.features import ENGINEERED, build_features
 from panelkit.operators.forecast import FAMILIES, WindowForecaster
 from panelkit.plans import daily
-from panelkit.plans.common import NOTEBOOK_TRAIN_END, SPEC, TRAIN_END, panel
+from panelkit.plans.common import EARLY_TRAIN_END, SPEC, TRAIN_END, panel
 from panelkit.plans.modeling import NEXT_STEP_FEATURES
 from panelkit.session import checkpoint
 from panelkit.spec import MEASURES
@@ -39,7 +39,7 @@ def importance_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score and verdict of every engineered feature at each selection step it reached."""
+    """Score and decision for every engineered feature at each selection step it reached."""
     sel = daily.select_features(spark, _train_features(spark, tables_dir))
     return daily.report_frame(spark, sel)
 
@@ -52,7 +52,7 @@ def _complete_ruled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen candidates with the highest boosted-tree importance for GDP."""
     rows = _complete_ruled(spark, tables_dir)
-    feats = build_features(rows, SPEC).where(F.col("year") <= NOTEBOOK_TRAIN_END)
+    feats = build_features(rows, SPEC).where(F.col("year") <= EARLY_TRAIN_END)
     candidates = [m for m in MEASURES if m != TARGET] + ["year", *ENGINEERED]
     imp = select.boosted_importances(checkpoint(feats), candidates, TARGET, max_iter=200)
     ranked = select.rank_importances(imp)[:15]
@@ -61,7 +61,7 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recursive_elimination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees refitted, dropping the weakest candidate each time, until ten remain."""
-    rows = _complete_ruled(spark, tables_dir).where(F.col("year") <= NOTEBOOK_TRAIN_END)
+    rows = _complete_ruled(spark, tables_dir).where(F.col("year") <= EARLY_TRAIN_END)
     candidates = [m for m in MEASURES if m != TARGET] + ["year"]
     ranks = select.recursive_elimination(rows, candidates, TARGET, keep=10, max_iter=100, seed=42)
     return spark.createDataFrame([(c, ranks[c], ranks[c] == 1) for c in candidates],
@@ -149,7 +149,7 @@ def fit_forecaster_early_stopping(spark: SparkSession, tables_dir: str, patience
     _, samples = _panel_samples(spark, tables_dir)
     samples = samples.where(F.col("y").isNotNull() & (F.col("year") <= TRAIN_END))
     fc = _forecaster(family="boosted_trees", max_iter=max_iter)
-    vec = fc.vectors(samples).withColumn("_is_val", F.col("year") > NOTEBOOK_TRAIN_END)
+    vec = fc.vectors(samples).withColumn("_is_val", F.col("year") > EARLY_TRAIN_END)
     train, val = vec.where(~F.col("_is_val")), vec.where(F.col("_is_val"))
     gbt = GBTRegressor(featuresCol="_features", labelCol="_label", maxIter=max_iter, maxDepth=4, stepSize=0.1,
                        seed=42, checkpointInterval=10)

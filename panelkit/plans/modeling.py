@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import metrics, profile, scale, select, sequences
-from panelkit.plans.common import CLEAN_PANEL_SQL, NOTEBOOK_TRAIN_END, SPEC, TRAIN_END, panel
+from panelkit.plans.common import CLEAN_PANEL_SQL, EARLY_TRAIN_END, SPEC, TRAIN_END, panel
 from panelkit.session import dataset_root
 from panelkit.sources.stage import StageStore
 from panelkit.spec import MEASURES
@@ -34,7 +34,7 @@ STANDARD_SCALE_SQL = CLEAN_PANEL_SQL + ", s AS (SELECT " + ", ".join(
 def robust_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures centred by train medians and scaled by train interquartile ranges."""
     p = panel(spark, tables_dir, cluster=False)
-    model = scale.fit_robust(p.where(F.col("year") <= NOTEBOOK_TRAIN_END), SCALED_COLUMNS)
+    model = scale.fit_robust(p.where(F.col("year") <= EARLY_TRAIN_END), SCALED_COLUMNS)
     return model.transform(p).select("country", "year", *SCALED_COLUMNS)
 
 
@@ -78,7 +78,7 @@ SELECT feature, position::INTEGER AS position, (SELECT max(r) FROM c WHERE c.pos
 
 def _train_corr(spark: SparkSession, tables_dir: str):
     p = panel(spark, tables_dir, cluster=False)
-    return p, profile.correlation_matrix(p.where(F.col("year") <= NOTEBOOK_TRAIN_END), MEASURES)
+    return p, profile.correlation_matrix(p.where(F.col("year") <= EARLY_TRAIN_END), MEASURES)
 
 
 def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def compress_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each correlated cluster replaced by its centred first principal component score (long form)."""
     p, corr = _train_corr(spark, tables_dir)
     clusters = select.correlation_clusters(corr, MEASURES, 0.9)
-    train = p.where(F.col("year") <= NOTEBOOK_TRAIN_END)
+    train = p.where(F.col("year") <= EARLY_TRAIN_END)
     parts = []
     for i, members in enumerate(clusters):
         model = select.fit_pca(train, members, k=1)
