@@ -16,19 +16,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_SESSION_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for stage tables and checkpoints of this session."""
+    """The shared folder for stage tables and checkpoints of this session.
+
+    ``spark.checkpoint.dir`` when the session names it; else the folder set
+    with ``SparkContext.setCheckpointDir``; else, in local mode only, a new
+    folder kept for the rest of the application.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach before running stage jobs"
-            )
-        root = tempfile.mkdtemp(prefix="panelkit-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _SESSION_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
+        if not root:
+            if not (sc.master or "").startswith("local"):
+                raise RuntimeError(
+                    f"set {CHECKPOINT_CONF} to a folder every executor can reach before running stage jobs")
+            root = tempfile.mkdtemp(prefix="panelkit-")
+        _SESSION_ROOTS[sc.applicationId] = root
     ensure_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
