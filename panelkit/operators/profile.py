@@ -28,15 +28,21 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value:
     return stacked if keep_nulls else stacked.where(F.col(value).isNotNull())
 
 
-def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000,
+             in_memory_limit: int = 5_000_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column's non-null values.
 
-    Exact quartiles interpolate linearly at p * (count - 1). With ``approx`` they
-    come from ``percentile_approx`` and are values of the column whose rank is
-    within 1/accuracy of the exact rank; memory stays bounded however large the
-    column is.
+    Exact quartiles interpolate linearly at p * (count - 1). Columns of at most
+    ``in_memory_limit`` values use Spark's ``percentile`` aggregate; larger
+    ones use the sort-based ``exact_quantiles``, whose memory per task is
+    bounded. With ``approx`` quartiles come from ``percentile_approx`` and are
+    values of the column whose rank is within 1/accuracy of the exact rank.
     """
     lv = long_values(df, cols, keep_nulls=True)
+    if not approx:
+        largest = lv.groupBy("column").agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] or 0
+        if largest > in_memory_limit:
+            return _describe_sorted(df.sparkSession, lv, cols)
     q = (F.percentile_approx("value", list(_QS), accuracy) if approx
          else F.percentile("value", F.array(*[F.lit(p) for p in _QS])))
     stats = lv.groupBy("column").agg(
@@ -47,6 +53,20 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy:
         *[F.get("_q", i).cast("double").alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max")
 
 
+def _describe_sorted(spark, lv: DataFrame, cols: Sequence[str]) -> DataFrame:
+    from panelkit.operators.quantiles import exact_quantiles
+
+    stats = lv.groupBy("column").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    q = exact_quantiles(lv, "column", "value", _QS)
+    rows = [(c, q.get((c, 0.25)), q.get((c, 0.5)), q.get((c, 0.75))) for c in cols]
+    qdf = spark.createDataFrame(rows, "column string, q25 double, q50 double, q75 double")
+    return stats.join(F.broadcast(qdf), "column", "right").select(
+        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
+        "q25", "q50", "q75", "max")
+
+
 def missing_report(df: DataFrame, cols: Sequence[str] | None = None, total_label: str = "__total__") -> DataFrame:
     """NULL count and share per column, plus a grand-total row."""
     cols = list(cols or df.columns)

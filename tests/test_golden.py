@@ -175,3 +175,22 @@ def test_features_ignore_partitioning(spark, parts):
     ref = sorted((r.country, r.year, r.v) for r in spark.createDataFrame(rows, "country string, year int, x double")
                  .coalesce(1).withColumn("v", ts.rolling_std(SPEC, "x", 3)).collect())
     assert got == ref
+
+
+def test_sorted_quantiles_match_brute_force(spark):
+    import numpy as np
+
+    from panelkit.operators.quantiles import column_quantiles
+
+    # Values made up for the test: ties, a constant column and an all-NULL column.
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 20, 501).astype(float)
+    rows = [(float(a[i]), 7.0, None) for i in range(501)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    fast = column_quantiles(df, ["a", "b", "c"], probs)
+    sorted_ = column_quantiles(df, ["a", "b", "c"], probs, in_memory_limit=0)
+    for p in probs:
+        assert fast[("a", p)] == sorted_[("a", p)] == float(np.quantile(a, p))
+        assert fast[("b", p)] == sorted_[("b", p)] == 7.0
+        assert fast[("c", p)] is None and sorted_[("c", p)] is None
