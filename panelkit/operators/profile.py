@@ -172,7 +172,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> dict[tuple[str, st
     return out
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whisker: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whisker: float = 1.5,
+              in_memory_limit: int = 5_000_000) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each column, after standard scaling.
 
     Values are standardised by mean and population std (1 when it is 0).
@@ -184,8 +185,17 @@ def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whis
     scale = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
     z = (F.col("value") - F.col("_mean")) / scale if standardise else F.col("value")
     scaled = lv.join(stats, "column").select("column", z.alias("z"))
-    qs = scaled.groupBy("column").agg(F.percentile("z", F.array(*[F.lit(p) for p in _QS])).alias("_q")).select(
-        "column", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
+    largest = lv.groupBy("column").count().agg(F.max("count")).first()[0] or 0
+    if largest > in_memory_limit:
+        from panelkit.operators.quantiles import exact_quantiles
+
+        found = exact_quantiles(scaled, "column", "z", _QS)
+        qs = df.sparkSession.createDataFrame(
+            [(c, found.get((c, 0.25)), found.get((c, 0.5)), found.get((c, 0.75))) for c in cols
+             if (c, 0.5) in found], "column string, q1 double, median double, q3 double")
+    else:
+        qs = scaled.groupBy("column").agg(F.percentile("z", F.array(*[F.lit(p) for p in _QS])).alias("_q")).select(
+            "column", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
     lo = F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))
     return scaled.join(qs, "column").groupBy("column", "q1", "median", "q3").agg(
