@@ -222,15 +222,13 @@ SELECT country, year::INTEGER AS year, """ + ", ".join(
     f"avg(value) FILTER (WHERE col = '{c}') AS {c}" for c in MEASURES) + " FROM m GROUP BY country, year\n"
 
 
-def build_side_panel(responses: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
-    """Exchange-rate side panel (country, country_code, year, exchange_rate); latest response wins."""
-    code = catalog.code_of(indicators, catalog.EXCHANGE_RATE)
-    per_area = responses.where((F.col("indicator_code") == code) & (F.col("status") == 200)
-                               & (F.col("request_area") != payloads.BULK_AREA))
-    rows = payloads.explode_records(per_area, ["response_id", "request_area", "fetched_at"])
-    rows = rows.select("response_id", "request_area", "fetched_at", "position",
-                       payloads.integer_year(F.col("rec.date")).alias("year"),
-                       payloads.number(F.col("rec.value")).alias("value"))
+def side_panel_from_exploded(exploded: DataFrame, code: str, areas: DataFrame) -> DataFrame:
+    """Exchange-rate side panel from exploded responses; the latest response wins per code and year."""
+    per_area = exploded.where((F.col("indicator_code") == code) & (F.col("status") == 200)
+                              & (F.col("request_area") != payloads.BULK_AREA) & F.col("rec").isNotNull())
+    rows = per_area.select("response_id", "request_area", "fetched_at", "position",
+                           payloads.integer_year(F.col("rec.date")).alias("year"),
+                           payloads.number(F.col("rec.value")).alias("value"))
     rows = rows.where(F.col("value").isNotNull() & F.col("year").between(*SIDE_RATE_YEARS))
     latest = reshape.latest_per_key(
         rows, ["request_area", "year"], [F.col("fetched_at"), F.col("response_id"), F.col("position")], ["value"])
@@ -239,6 +237,13 @@ def build_side_panel(responses: DataFrame, indicators: DataFrame, areas: DataFra
                         F.col("value").alias("exchange_rate"))
 
 
+def build_side_panel(responses: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+    """Exchange-rate side panel (country, country_code, year, exchange_rate) from landed responses."""
+    code = catalog.code_of(indicators, catalog.EXCHANGE_RATE)
+    mine = responses.where(F.col("indicator_code") == code)
+    return side_panel_from_exploded(payloads.explode_with_outcome(mine), code, areas)
+
+
 def ingest_exchange_rates(spark: SparkSession, tables_dir: str, store: StageStore | None = None) -> DataFrame:
     """Scheduled side ingest: the exchange-rate side panel from landed responses, committed as a stage."""
     store = store or _daily_store(spark, tables_dir)
@@ -250,7 +255,12 @@ def ingest_exchange_rates(spark: SparkSession, tables_dir: str, store: StageStor
     for r in counts:
         if r["outcome"] != payloads.OK:
             log.info("exchange-rate ingest skipped %d %s responses", r["count"], r["outcome"])
-    side = build_side_panel(responses, indicators, read_table(spark, tables_dir, "areas"))
+    areas = read_table(spark, tables_dir, "areas")
+    parsed = store.reused("parsed_responses") if store.resume else None
+    if parsed is None and "parsed_responses" in store.written:
+        parsed = store.read_run("parsed_responses")
+    side = (side_panel_from_exploded(parsed, code, areas) if parsed is not None
+            else build_side_panel(responses, indicators, areas))
     return store.write("side_panel", side)
 
 
