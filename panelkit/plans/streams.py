@@ -18,6 +18,8 @@ def stream_indicator_responses(spark: SparkSession, tables_dir: str) -> DataFram
     root = dataset_root(spark, tables_dir, "stream")
     run = StageStore(spark, root).run_id
     source = f"{tables_dir.rstrip('/')}/responses[.]parquet"
+    # The landed responses are one file, which scans as one task: spread each batch before parsing.
     out = run_until_caught_up(spark, source, f"{root}/{run}/long", f"{root}/{run}/checkpoint",
-                              max_files_per_trigger=FILES_PER_BATCH)
+                              max_files_per_trigger=FILES_PER_BATCH,
+                              partitions=spark.sparkContext.defaultParallelism)
     return out.select(*LONG_COLUMNS)

@@ -29,14 +29,18 @@ def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def start_record_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start parsing ``source`` into the long Parquet table at ``sink``.
 
     With ``available_now`` the query processes what has landed, in as many
     micro-batches as ``max_files_per_trigger`` asks for, and stops; otherwise
-    it runs every ``processing_time``.
+    it runs every ``processing_time``. ``partitions`` spreads each batch
+    round-robin before parsing, for sources that land few large files.
     """
-    rows = payloads.parse_indicator_records(response_stream(spark, source, max_files_per_trigger))
+    landed = response_stream(spark, source, max_files_per_trigger)
+    if partitions:
+        landed = landed.repartition(partitions)
+    rows = payloads.parse_indicator_records(landed)
     writer = (rows.select(*LONG_COLUMNS).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -45,9 +49,9 @@ def start_record_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def run_until_caught_up(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Process everything landed so far (resuming from ``checkpoint``) and return the long table."""
-    q = start_record_stream(spark, source, sink, checkpoint, max_files_per_trigger)
+    q = start_record_stream(spark, source, sink, checkpoint, max_files_per_trigger, partitions=partitions)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
