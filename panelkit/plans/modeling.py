@@ -4,6 +4,8 @@ batches and the metrics of a last-value forecast."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,9 +151,10 @@ MAKE_SEQUENCES_SAME_STEP_SQL = _seq_sql(SAME_STEP_FEATURES, 4, "CURRENT ROW",
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded shuffle of next-step training samples (label year <= 2018) into batches of 32."""
-    samples = make_sequences_next_step(spark, tables_dir).where(F.col("year") <= TRAIN_END)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    return sequences.assign_batches(samples.select("country", "year"), ["country", "year"], 32, 42, shards)
+    samples = make_sequences_next_step(spark, tables_dir).where(F.col("year") <= TRAIN_END).select("country", "year")
+    # Shards depend only on the input size, so the same seed and input give the same batches on any cluster.
+    shards = max(64, math.ceil(samples.count() / 1_000_000))
+    return sequences.assign_batches(samples, ["country", "year"], 32, 42, shards)
 
 
 def latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:
