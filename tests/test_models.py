@@ -120,3 +120,15 @@ def test_sequence_weights_round_trip(tmp_path):
     np.savez(tmp_path / "w.npz", **w)
     back = sequence_model.load_weights(str(tmp_path / "w.npz"))
     assert all(np.array_equal(w[k], back[k]) for k in w)
+
+
+def test_feature_stage_forecaster_beats_train_mean(spark):
+    from panelkit.plans import daily
+
+    d = data_dir("sf0.01")
+    bt = daily.train_and_evaluate_forecaster(spark, d).collect()
+    samples = daily.window_samples(daily._features(spark, d), [daily.TARGET, *daily.ENGINEERED])
+    mean = samples.where("split = 'train'").agg(F.avg("y")).first()[0]
+    model_mse = np.mean([r.residual ** 2 for r in bt])
+    mean_mse = np.mean([(r.actual - mean) ** 2 for r in bt])
+    assert bt and model_mse < mean_mse and all(math.isfinite(r.predicted) for r in bt)
