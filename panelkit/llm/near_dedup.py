@@ -95,7 +95,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
        pairs but a star: its centre, the member that shares most buckets with
        others and so the likely original, is paired with the rest. Pairs are
        confirmed on the full sets. Only in buckets that still hold members of
-       different components are these compared across the components.
+       different components are these compared across the components, and only
+       documents with few enough shingles of their own to reach ``percent`` at all.
 
     Documents without words, or with null text, have no shingles and are kept. Rows
     with the same doc_id and text count as one document; a null doc_id is linked
@@ -107,15 +108,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
     same = ["set_a", "set_b", "n_shingles"]
     sets = scratch.keep(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(
         F.min(F.struct("doc_id", "bands")).alias("m")).select(*same, "m.doc_id", "m.bands"))
-    buckets = sets.select("doc_id", "n_shingles", "bands", F.posexplode("bands").alias("band", "key"))
+    buckets = sets.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     shared = scratch.keep(buckets.join(shared, ["band", "key"]))
     peers = shared.groupBy("doc_id").agg(F.sum("members").alias("peers"))
-    shared = scratch.keep(shared.join(peers, "doc_id").select("band", "key", F.struct("peers", "doc_id", "n_shingles", "bands").alias("member")))
+    shared = scratch.keep(shared.join(peers, "doc_id").select("band", "key", F.struct("peers", "doc_id", "n_shingles").alias("member")))
     wanted = sets.join(peers, "doc_id").select("doc_id", "set_a", "set_b")
     full = scratch.keep(texts.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(size), SETS)
                         .join(wanted, ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "shingles"))
-    roots = _link(shared, full, percent, scratch)
+    roots = _link(shared, full, sets.select("doc_id", "bands"), percent, scratch)
     groups = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("root", "doc_id").alias("component_id"))
     return sketches.drop("bands").join(groups, same, "left").select(
@@ -124,7 +125,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _link(shared: DataFrame, full: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _link(shared: DataFrame, full: DataFrame, bands: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Components (node, root) of the confirmed links within buckets (band, key, member)."""
 
     def alike(a: str, b: str) -> str:
@@ -141,11 +142,18 @@ def _link(shared: DataFrame, full: DataFrame, percent: int, scratch: Scratch) ->
     roots = components(links, scratch)
     placed = shared.withColumn("node", F.col("member.doc_id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("member").alias("centre")).where("low < high")
-    rest = scratch.keep(placed.join(mixed, ["band", "key"]).select("band", "key", "member", "root", "centre"))
+    rest = scratch.keep(placed.join(mixed, ["band", "key"]).where("member != centre").select(
+        "band", "key", "root", F.col("member.doc_id").alias("doc_id"), F.col("member.n_shingles").alias("n")))
+    # Shingles that no other of these documents has can't be shared, which bounds how alike a document can be to any.
+    own = full.join(rest.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+    own = own.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    rest = scratch.keep(rest.join(own, "doc_id", "left").withColumn("open", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+                        .where(f"100 * open >= {percent} * n").join(bands, "doc_id"))
     # A pair counts in the first band in which it agrees.
-    first = "array_position(zip_with(x.member.bands, y.member.bands, (p, q) -> p = q), true) = x.band + 1"
     pairs = rest.alias("x").join(rest.alias("y"), F.expr(
-        "x.band = y.band and x.key = y.key and x.root < y.root and x.member != x.centre and y.member != y.centre and "
-        + alike("x.member", "y.member") + " and " + first)).select(F.col("x.member.doc_id").alias("a"), F.col("y.member.doc_id").alias("b"))
-    more = confirmed(pairs)
+        f"""x.band = y.band and x.key = y.key and x.root < y.root
+        and 100 * least(x.open, y.open) >= {percent} * (x.n + y.n - least(x.open, y.open))
+        and array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.band + 1""")).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    more = confirmed(scratch.keep(pairs))
     return roots if more.isEmpty() else components(links.unionByName(more), scratch)
