@@ -133,22 +133,24 @@ def fit_toxicity(labelled: DataFrame, most: int = 20_000) -> ToxicityModel:
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int"), F.xxhash64("text").alias("h"))
     counts = rows.where("pmod(h, 4) != 0").select("text", "toxic").mapInArrow(_counts, COUNTS)
     counts = counts.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).toPandas()
-    n, share = rows.agg(F.count("*"), F.avg("toxic")).first()
+    n = rows.count()
     toxic, total = np.zeros((2, SLOTS * len(PREFIXES)), np.float32)
     toxic[counts["slot"]], total[counts["slot"]] = counts["toxic"], counts["all"]
     shape = (len(PREFIXES), SLOTS)
     model = ToxicityModel(toxic.reshape(shape), total.reshape(shape), min(max(toxic.sum() / max(total.sum(), 1), 1e-3), 1 - 1e-3))
     held = rows.where("pmod(h, 4) = 0").where(F.pmod(F.shiftright("h", 8), F.lit(1 << 20)) < min(1.0, 4 * most / max(n, 1)) * (1 << 20)).select("text", "toxic")
     search = lambda: held.mapInArrow(_search(model), "toxic int, " + SEARCHED).drop("passages").toPandas()
-    clean = search().query("toxic == 0 and best > 0")
-    if len(clean) < 10 or share in (None, 0.0, 1.0):
+    seen = search()
+    if seen["toxic"].nunique() < 2:
         model.slope, model.offset = 0.0, float(np.log(model.base / (1 - model.base)))
         return model
-    best, size = clean["best"].to_numpy(), np.log(clean["words"].to_numpy() + 1.0)
-    for _ in range(50):  # a standard extreme-value variable has deviation pi / sqrt(6) and mean 0.5772
-        model.decay = float(np.pi / np.sqrt(6) / max(np.std(best - size / model.decay), 1e-6) + model.decay) / 2
-    model.log_k = float(np.mean(model.decay * best - size) - 0.5772)
-    seen = search()
+    clean = seen.query("toxic == 0 and best > 0")
+    if len(clean) >= 10:
+        best, size = clean["best"].to_numpy(), np.log(clean["words"].to_numpy() + 1.0)
+        for _ in range(50):  # a standard extreme-value variable has deviation pi / sqrt(6) and mean 0.5772
+            model.decay = float(np.pi / np.sqrt(6) / max(np.std(best - size / model.decay), 1e-6) + model.decay) / 2
+        model.log_k = float(np.mean(model.decay * best - size) - 0.5772)
+        seen = search()
     model.slope, model.offset = _logistic(np.clip(seen["evidence"].to_numpy(), -10, 30), seen["toxic"].to_numpy())
     return model
 
