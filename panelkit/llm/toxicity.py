@@ -17,6 +17,8 @@ PREFIXES = (4, 6, 8, 10, 64)
 SLOTS = 1 << 17
 #: Taken off every word's log-odds, so that ordinary text scores below zero.
 DRIFT = 1.0
+#: Evidence of a text without any suspicious word; lower evidence counts as this.
+NONE = -10.0
 COUNTS = "slot long, toxic long, all long"
 SEARCHED = "words long, best double, evidence double, passages array<struct<first_word:int, last_word:int, score:double>>"
 
@@ -109,7 +111,7 @@ def _search(model: ToxicityModel):
                     strong = [(i, j, model.decay * s - limit) for i, j, s in own if model.decay * s > limit]
                     words.append(b - a)
                     best.append(top)
-                    evidence.append(sum(s for *_, s in strong) if strong else model.decay * top - limit)
+                    evidence.append(sum(s for *_, s in strong) if strong else model.decay * top - limit if top else NONE)
                     found.append([{"first_word": i, "last_word": j, "score": s} for i, j, s in strong])
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([
@@ -151,7 +153,7 @@ def fit_toxicity(labelled: DataFrame, most: int = 20_000) -> ToxicityModel:
             model.decay = float(np.pi / np.sqrt(6) / max(np.std(best - size / model.decay), 1e-6) + model.decay) / 2
         model.log_k = float(np.mean(model.decay * best - size) - 0.5772)
         seen = search()
-    model.slope, model.offset = _logistic(np.clip(seen["evidence"].to_numpy(), -10, 30), seen["toxic"].to_numpy())
+    model.slope, model.offset = _logistic(np.clip(seen["evidence"].to_numpy(), NONE, 30), seen["toxic"].to_numpy())
     return model
 
 
@@ -165,7 +167,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _chance(model: ToxicityModel):
-    return 1 / (1 + F.exp(-(model.offset + model.slope * F.greatest(F.lit(-10.0), F.least(F.lit(30.0), "evidence")))))
+    return 1 / (1 + F.exp(-(model.offset + model.slope * F.greatest(F.lit(NONE), F.least(F.lit(30.0), "evidence")))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
