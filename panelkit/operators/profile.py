@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.quantiles import exact_quantiles
 from panelkit.spec import quote
 
 _QS = (0.25, 0.5, 0.75)
@@ -28,23 +29,18 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value:
     return stacked if keep_nulls else stacked.where(F.col(value).isNotNull())
 
 
-def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000,
-             in_memory_limit: int = 5_000_000) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column's non-null values.
 
-    Exact quartiles interpolate linearly at p * (count - 1). Columns of at most
-    ``in_memory_limit`` values use Spark's ``percentile`` aggregate; larger
-    ones use the sort-based ``exact_quantiles``, whose memory per task is
+    Exact quartiles interpolate linearly at p * (count - 1) and
+    come from the sort-based ``exact_quantiles``, whose memory per task is
     bounded. With ``approx`` quartiles come from ``percentile_approx`` and are
     values of the column whose rank is within 1/accuracy of the exact rank.
     """
     lv = long_values(df, cols, keep_nulls=True)
     if not approx:
-        largest = lv.groupBy("column").agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] or 0
-        if largest > in_memory_limit:
-            return _describe_sorted(df.sparkSession, lv, cols)
-    q = (F.percentile_approx("value", list(_QS), accuracy) if approx
-         else F.percentile("value", F.array(*[F.lit(p) for p in _QS])))
+        return _describe_sorted(df.sparkSession, lv, cols)
+    q = F.percentile_approx("value", list(_QS), accuracy)
     stats = lv.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
@@ -54,8 +50,6 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy:
 
 
 def _describe_sorted(spark, lv: DataFrame, cols: Sequence[str]) -> DataFrame:
-    from panelkit.operators.quantiles import exact_quantiles
-
     stats = lv.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
@@ -110,25 +104,14 @@ def profile_columns(df: DataFrame, approx_distinct: bool = False) -> DataFrame:
     return out.withColumn("rank", rank)
 
 
-def distinct_estimates(df: DataFrame, rsd: float = 0.02, exact_below: int = 100_000) -> DataFrame:
-    """Row count, exact NULL count and a distinct-value estimate per column.
-
-    One pass computes HyperLogLog sketches for every column. HyperLogLog is
-    least accurate for small counts, so columns estimated below
-    ``exact_below`` get an exact distinct count in a second pass; hashing a
-    few thousand distinct values is cheap however many rows there are.
-    """
+def distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Row count, exact NULL count and a distinct-value estimate per column, from one pass of HyperLogLog sketches."""
     cols = df.columns
     row = df.agg(F.count(F.lit(1)).alias("_rows"), *[
         x for i, c in enumerate(cols) for x in (
             (F.count(F.lit(1)) - F.count(F.col(quote(c)))).alias(f"_m{i}"),
             F.approx_count_distinct(F.col(quote(c)), rsd).alias(f"_d{i}"))]).first()
-    est = {c: row[f"_d{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if est[c] < exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(quote(c))).alias(c) for c in small]).first()
-        est.update({c: exact[c] for c in small})
-    rows = [(c, row["_rows"], row[f"_m{i}"], est[c]) for i, c in enumerate(cols)]
+    rows = [(c, row["_rows"], row[f"_m{i}"], row[f"_d{i}"]) for i, c in enumerate(cols)]
     return df.sparkSession.createDataFrame(rows, "column string, rows bigint, missing bigint, distinct_estimate bigint")
 
 
@@ -172,8 +155,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> dict[tuple[str, st
     return out
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whisker: float = 1.5,
-              in_memory_limit: int = 5_000_000) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts of each column, after standard scaling.
 
     Values are standardised by mean and population std (1 when it is 0).
@@ -184,21 +166,14 @@ def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whis
     stats = lv.groupBy("column").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
     scale = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
     z = (F.col("value") - F.col("_mean")) / scale if standardise else F.col("value")
-    scaled = lv.join(stats, "column").select("column", z.alias("z"))
-    largest = lv.groupBy("column").count().agg(F.max("count")).first()[0] or 0
-    if largest > in_memory_limit:
-        from panelkit.operators.quantiles import exact_quantiles
-
-        found = exact_quantiles(scaled, "column", "z", _QS)
-        qs = df.sparkSession.createDataFrame(
-            [(c, found.get((c, 0.25)), found.get((c, 0.5)), found.get((c, 0.75))) for c in cols
-             if (c, 0.5) in found], "column string, q1 double, median double, q3 double")
-    else:
-        qs = scaled.groupBy("column").agg(F.percentile("z", F.array(*[F.lit(p) for p in _QS])).alias("_q")).select(
-            "column", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
+    scaled = lv.join(F.broadcast(stats), "column").select("column", z.alias("z"))
+    found = exact_quantiles(scaled, "column", "z", _QS)
+    qs = df.sparkSession.createDataFrame(
+        [(c, found[(c, 0.25)], found[(c, 0.5)], found[(c, 0.75)]) for c in cols if (c, 0.5) in found],
+        "column string, q1 double, median double, q3 double")
     lo = F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))
-    return scaled.join(qs, "column").groupBy("column", "q1", "median", "q3").agg(
+    return scaled.join(F.broadcast(qs), "column").groupBy("column", "q1", "median", "q3").agg(
         F.min(F.when(F.col("z") >= lo, F.col("z"))).alias("whisker_low"),
         F.max(F.when(F.col("z") <= hi, F.col("z"))).alias("whisker_high"),
         F.count(F.when((F.col("z") < lo) | (F.col("z") > hi), 1)).cast("long").alias("outliers"))
@@ -219,7 +194,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     stats = stats.where(F.col("_max") > F.col("_min")).withColumns({
         "_w": (F.col("_max") - F.col("_min")) / bins,
         "_h": F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))})
-    j = lv.join(stats, "column")
+    j = lv.join(F.broadcast(stats), "column")  # a row per column
     b = F.least(F.floor((F.col("value") - F.col("_min")) / F.col("_w")), F.lit(bins - 1))
     norm = F.lit(1.0 / (2.0 * 3.141592653589793) ** 0.5)
     aggs = []

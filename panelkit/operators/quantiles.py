@@ -1,11 +1,10 @@
 """Exact quantiles with bounded memory per task.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task. Here values are range-partitioned and sorted instead; every partition
-counts its values per group, a partition-sized table turns those counts into
-offsets, and each value gets its global position within its group. Only the
-values at the positions a quantile needs come back, so no task holds more
-than its own range of values.
+task. Here equal values are counted first, so a value that fills most of a
+column is one row. The distinct values are range-partitioned and sorted; a
+partition-sized table of counts turns running totals into global positions.
+Only the values at the positions a quantile needs come back.
 """
 
 from __future__ import annotations
@@ -24,8 +23,9 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     """{(group value, p): quantile} by linear interpolation at p * (n - 1) over non-null values."""
     vals = long.where(F.col(quote(value)).isNotNull()).select(F.col(quote(group)).alias("_g"),
                                                               F.col(quote(value)).cast("double").alias("_v"))
-    ordered = checkpoint(vals.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()))
-    counts = ordered.groupBy("_part", "_g").agg(F.count(F.lit(1)).alias("_c"))
+    distinct = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = checkpoint(distinct.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()))
+    counts = ordered.groupBy("_part", "_g").agg(F.sum("_n").alias("_c"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     sizes = {r["_g"]: r["n"] for r in counts.groupBy("_g").agg(F.sum("_c").alias("n")).collect()}
@@ -36,12 +36,12 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
             wanted += [(g, int(math.floor(pos))), (g, int(math.ceil(pos)))]
     need = ordered.sparkSession.createDataFrame(
         sorted(set(wanted)), f"_g {ordered.schema['_g'].dataType.simpleString()}, _k long")
-    local = Window.partitionBy("_part", "_g").orderBy("_v")
-    positioned = (ordered.withColumn("_lp", F.row_number().over(local) - 1)
+    local = Window.partitionBy("_part", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    positioned = (ordered.withColumn("_upto", F.sum("_n").over(local))
                   .join(F.broadcast(offsets.select("_part", "_g", "_off")), ["_part", "_g"])
-                  .withColumn("_k", F.col("_off") + F.col("_lp")))
-    picked = {(r["_g"], r["_k"]): r["_v"] for r in
-              positioned.join(F.broadcast(need), ["_g", "_k"]).select("_g", "_k", "_v").collect()}
+                  .withColumn("_end", F.col("_off") + F.col("_upto")))
+    found = positioned.join(F.broadcast(need.withColumnRenamed("_g", "_ng")), F.expr("_g = _ng and _k < _end and _k >= _end - _n"))
+    picked = {(r["_g"], r["_k"]): r["_v"] for r in found.select("_g", "_k", "_v").collect()}
     out = {}
     for g, n in sizes.items():
         for p in probs:
@@ -52,21 +52,10 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     return out
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     in_memory_limit: int = 5_000_000) -> dict:
-    """{(column, p): exact quantile} of each column's non-null values (NULL for an all-NULL column).
-
-    Columns of at most ``in_memory_limit`` values use Spark's ``percentile``
-    aggregate in one pass; larger inputs use ``exact_quantiles``.
-    """
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict:
+    """{(column, p): exact quantile} of each column's non-null values (NULL for an all-NULL column)."""
     if not cols:
         return {}
-    sizes = df.agg(*[F.count(F.col(quote(c))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    if max(sizes) <= in_memory_limit:
-        arr = F.array(*[F.lit(p) for p in probs])
-        row = df.agg(*[F.percentile(F.col(quote(c)), arr).alias(f"q{i}") for i, c in enumerate(cols)]).first()
-        return {(c, p): (row[f"q{i}"][j] if row[f"q{i}"] else None)
-                for i, c in enumerate(cols) for j, p in enumerate(probs)}
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(quote(c)).cast("double").alias("value")) for c in cols
     ])).alias("_kv")).select("_kv.*")

@@ -24,46 +24,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GATES = 4  # input, forget, cell and output gates, in that order
 
 
-def init_weights(num_entities: int, num_features: int, seed: int = 42, embed: int = 8, units1: int = 64,
-                 units2: int = 32, dense: int = 32) -> dict[str, np.ndarray]:
-    """Glorot-uniform weights with zero biases (forget-gate bias 1), as a freshly built model has.
-
-    Slot ``num_entities`` of the embedding is reserved for entities unseen in training.
-    """
-    rng = np.random.default_rng(seed)
-
-    def glorot(fan_in, fan_out):
-        lim = np.sqrt(6.0 / (fan_in + fan_out))
-        return rng.uniform(-lim, lim, (fan_in, fan_out)).astype(np.float32)
-
-    def lstm_bias(units):
-        b = np.zeros(GATES * units, np.float32)
-        b[units:2 * units] = 1.0
-        return b
-
-    d_in = num_features + embed
-    return {
-        "embedding": rng.uniform(-0.05, 0.05, (num_entities + 1, embed)).astype(np.float32),
-        "lstm1_w": glorot(d_in, GATES * units1), "lstm1_u": glorot(units1, GATES * units1), "lstm1_b": lstm_bias(units1),
-        "lstm2_w": glorot(units1, GATES * units2), "lstm2_u": glorot(units2, GATES * units2), "lstm2_b": lstm_bias(units2),
-        "bn_gamma": np.ones(units2, np.float32), "bn_beta": np.zeros(units2, np.float32),
-        "bn_mean": np.zeros(units2, np.float32), "bn_var": np.ones(units2, np.float32),
-        "dense_w": glorot(units2, dense), "dense_b": np.zeros(dense, np.float32),
-        "out_w": glorot(dense, 1), "out_b": np.zeros(1, np.float32),
-    }
-
-
-REQUIRED_WEIGHTS = ("embedding", "lstm1_w", "lstm1_u", "lstm1_b", "lstm2_w", "lstm2_u", "lstm2_b", "bn_gamma",
+REQUIRED_WEIGHTS = ("lstm1_w", "lstm1_u", "lstm1_b", "lstm2_w", "lstm2_u", "lstm2_b", "bn_gamma",
                     "bn_beta", "bn_mean", "bn_var", "dense_w", "dense_b", "out_w", "out_b")
 
 
-def load_weights(path: str) -> dict[str, np.ndarray]:
-    """Weights saved with ``numpy.savez`` under the names of ``init_weights``."""
-    with np.load(path) as data:
-        missing = [k for k in REQUIRED_WEIGHTS if k not in data]
-        if missing:
-            raise ValueError(f"{path} lacks weights {missing}")
-        return {k: data[k].astype(np.float32) for k in REQUIRED_WEIGHTS}
+def table_weights(numbers: DataFrame) -> dict[str, np.ndarray]:
+    """Weights from a table with one number per row (layer, role, unit, source, position, value).
+
+    The model has a fixed size, so the table does too.
+    """
+    rows = numbers.toPandas()
+    out: dict[str, np.ndarray] = {}
+
+    def fill(name: str, part: pd.DataFrame, column: np.ndarray, width: int, flat: bool) -> None:
+        array = np.zeros((1 if flat else int(part["position"].max()) + 1, width), np.float32)
+        array[part["position"], column] = part["value"]
+        out[name] = array[0] if flat else array
+
+    for layer, part in rows.groupby("layer"):
+        units = int(part["unit"].max()) + 1
+        if layer.startswith("lstm"):
+            gate = part["role"].map({"input": 0, "forget": 1, "cell": 2, "output": 3})
+            for source, short in (("input", "w"), ("state", "u"), ("bias", "b")):
+                own = part["source"] == source
+                fill(f"{layer.replace('_', '')}_{short}", part[own], (gate[own] * units + part["unit"][own]).to_numpy(), GATES * units, source == "bias")
+        elif layer == "norm":
+            for role, short in (("mean", "mean"), ("variance", "var"), ("scale", "gamma"), ("shift", "beta")):
+                own = part[part["role"] == role]
+                fill(f"bn_{short}", own.assign(position=0), own["unit"].to_numpy(), units, True)
+        else:
+            for source, short in (("input", "w"), ("bias", "b")):
+                own = part[part["source"] == source]
+                fill(f"{'out' if layer == 'output' else 'dense'}_{short}", own, own["unit"].to_numpy(), units, source == "bias")
+    missing = [k for k in REQUIRED_WEIGHTS if k not in out]
+    if missing:
+        raise ValueError(f"the weight table lacks {missing}")
+    return out
 
 
 def _sigmoid(z):
@@ -87,11 +83,9 @@ def _lstm(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> np.ndar
     return out
 
 
-def forward(weights: dict[str, np.ndarray], entity: np.ndarray, x: np.ndarray, eps: float = 1e-3) -> np.ndarray:
-    """Model outputs for entity ids (batch,) and windows (batch, steps, features)."""
-    emb = weights["embedding"][entity]
-    steps = x.shape[1]
-    inp = np.concatenate([x.astype(np.float32), np.repeat(emb[:, None, :], steps, axis=1)], axis=2)
+def forward(weights: dict[str, np.ndarray], inp: np.ndarray, eps: float = 1e-3) -> np.ndarray:
+    """Model outputs for windows (batch, steps, inputs)."""
+    inp = inp.astype(np.float32)
     h1 = _lstm(inp, weights["lstm1_w"], weights["lstm1_u"], weights["lstm1_b"])
     h2 = _lstm(h1, weights["lstm2_w"], weights["lstm2_u"], weights["lstm2_b"])[:, -1, :]
     bn = (h2 - weights["bn_mean"]) / np.sqrt(weights["bn_var"] + eps) * weights["bn_gamma"] + weights["bn_beta"]
@@ -99,23 +93,18 @@ def forward(weights: dict[str, np.ndarray], entity: np.ndarray, x: np.ndarray, e
     return (d @ weights["out_w"] + weights["out_b"])[:, 0]
 
 
-def score_windows(samples: DataFrame, weights: dict[str, np.ndarray], keys: list[str], entity_col: str = "entity_id",
+def score_windows(samples: DataFrame, weights: dict[str, np.ndarray], keys: list[str], steps: int,
                   out: str = "prediction") -> DataFrame:
-    """Score every sample (``entity_col`` int, ``x`` array<array<double>> without NULLs) in Arrow batches."""
+    """Score every sample (``x``, the inputs of all steps in one array without NULLs) in Arrow batches."""
     spark = samples.sparkSession
     shipped = spark.sparkContext.broadcast(weights)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in samples.schema.fields if f.name in keys]
                        + [f"`{out}` double"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        w = shipped.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([np.stack(list(win)) for win in pdf["x"]]).astype(np.float32)
-            pred = forward(w, pdf[entity_col].to_numpy(np.int64), x)
-            res = pdf[keys].copy()
-            res[out] = pred.astype(np.float64)
-            yield res
-
-    return samples.select(*keys, entity_col, "x").mapInPandas(run, schema)
+            if not pdf.empty:
+                x = np.stack(pdf["x"].to_list()).reshape(len(pdf), steps, -1)
+                yield pdf[keys].assign(**{out: forward(shipped.value, x).astype(np.float64)})
+
+    return samples.select(*keys, "x").mapInPandas(run, schema)

@@ -69,7 +69,7 @@ SELECT col AS "column", dtype, missing, missing_pct, "distinct", mean, std, min,
 
 def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and NULL counts and HyperLogLog distinct estimates of every observations column."""
-    return profile.distinct_estimates(read_table(spark, tables_dir, "observations"), rsd=0.02)
+    return profile.distinct_estimates(read_table(spark, tables_dir, "observations"))
 
 
 def pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,8 +110,7 @@ def encode_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     unseen = out.where(F.col("country_id").isNull())
     n_unseen = unseen.count()
     if n_unseen:
-        log.warning("%d areas appear only after %d and have no id: %s", n_unseen, TRAIN_END,
-                    [r[0] for r in unseen.limit(20).collect()])
+        log.warning("%d areas appear only after %d; their rows in the result have no id", n_unseen, TRAIN_END)
     return out
 
 

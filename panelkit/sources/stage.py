@@ -84,12 +84,20 @@ class StageStore:
     def path(self, stage: str, run_id: str | None = None) -> str:
         return f"{self.root}/{stage}/run={run_id or self.run_id}"
 
-    def _committed(self, path: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-            return df if df.inputFiles() else None
-        except AnalysisException:
+    def _finished(self, pattern: str) -> list[str]:
+        """Folders matching ``pattern`` whose write was completed, which its last file ``_SUCCESS`` shows."""
+        jvm = self.spark._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        return sorted(f.getPath().getParent().toString() for f in found)
+
+    def _committed(self, path: str, schema=None) -> DataFrame | None:
+        """The table of the attempt at ``path`` that was completed; what a stopped attempt left is not read."""
+        done = self._finished(f"{path}/attempt-*")
+        if not done:
             return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(done[0])
 
     def exists(self, stage: str) -> bool:
         return self._committed(self.path(stage)) is not None
@@ -112,18 +120,19 @@ class StageStore:
     def write(self, stage: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.path(stage)
         if self.resume:
-            done = self._committed(path)
+            done = self._committed(path, df.schema)
             if done is not None:
                 self.skipped.append(stage)
                 return done
-        # A stopped attempt may have left an uncommitted folder; appending keeps
-        # whatever it left (nothing committed, so nothing is read twice).
-        writer = df.write.mode("append" if self.resume else "errorifexists")
+        if self._finished(f"{path}/attempt-*"):
+            raise FileExistsError(f"stage {stage} is already committed in run {self.run_id}")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        # Every attempt has a folder of its own, so a retry never mixes with what a stopped one left.
+        writer.parquet(f"{path}/attempt-{time.time_ns():020d}")
         self.written.append(stage)
-        return self.spark.read.parquet(path)
+        return self._committed(path, df.schema)
 
     def save_model(self, name: str, model) -> None:
         """Save an MLlib model (or anything with ``save(spark, path)``) under this run, once.
@@ -142,11 +151,7 @@ class StageStore:
         self.written.append(name)
 
     def latest_run(self, stage: str) -> str:
-        try:
-            files = self.spark.read.parquet(f"{self.root}/{stage}").inputFiles()
-        except AnalysisException as exc:
-            raise StageMissingError(f"no committed version of stage {stage} under {self.root}") from exc
-        runs = sorted({m.group(1) for f in files if (m := _RUN_RE.search(f))})
+        runs = sorted({m.group(1) for f in self._finished(f"{self.root}/{stage}/run=*/attempt-*") if (m := _RUN_RE.search(f))})
         if not runs:
             raise StageMissingError(f"no committed version of stage {stage} under {self.root}")
         return runs[-1]
@@ -161,5 +166,4 @@ class StageStore:
 
     def read(self, stage: str) -> DataFrame:
         """The newest committed version of ``stage``."""
-        path = self.path(stage, self.latest_run(stage))
-        return self.spark.read.option("basePath", path).parquet(path)
+        return self._committed(self.path(stage, self.latest_run(stage)))

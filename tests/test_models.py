@@ -107,19 +107,26 @@ def test_window_forecaster_recovers_linear_rule(spark):
         assert math.isclose(r.predicted, r.y, rel_tol=1e-3)
 
 
-def test_sequence_model_forward_is_deterministic():
-    w = sequence_model.init_weights(3, 2, seed=7)
-    x = np.random.default_rng(0).normal(size=(4, 5, 2))
-    ids = np.array([0, 1, 2, 3])
-    a, b = sequence_model.forward(w, ids, x), sequence_model.forward(w, ids, x)
-    assert a.shape == (4,) and np.array_equal(a, b) and np.all(np.isfinite(a))
-
-
-def test_sequence_weights_round_trip(tmp_path):
-    w = sequence_model.init_weights(2, 3, seed=1)
-    np.savez(tmp_path / "w.npz", **w)
-    back = sequence_model.load_weights(str(tmp_path / "w.npz"))
-    assert all(np.array_equal(w[k], back[k]) for k in w)
+def test_recurrent_cell_matches_a_cell_computed_by_hand():
+    sigmoid = lambda v: 1 / (1 + math.exp(-v))
+    w, u, b = [0.5, -0.3, 0.8, 0.2], [0.1, 0.4, -0.6, 0.7], [0.0, 1.0, 0.1, -0.2]
+    h = c = 0.0
+    for x in (1.0, -2.0):
+        i, f, g, o = (w[k] * x + u[k] * h + b[k] for k in range(4))
+        c = sigmoid(f) * c + sigmoid(i) * math.tanh(g)
+        h = sigmoid(o) * math.tanh(c)
+    got = sequence_model._lstm(np.array([[[1.0], [-2.0]]]), np.array([w]), np.array([u]), np.array(b))
+    assert abs(got[0, -1, 0] - h) < 1e-6
+
+
+def test_supplied_sequence_model_forecasts_gdp(spark):
+    from panelkit.plans import recipes
+
+    d = data_dir("sf0.01")
+    truth = spark.read.parquet(f"{d}/panel.parquet").select("country", "year", "gdp").where("gdp > 0 and gdp < 1e300").dropDuplicates(["country", "year"])
+    rows = recipes.score_sequences(spark, d).join(truth, ["country", "year"]).collect()
+    assert len(rows) > 100
+    assert np.median([abs(r.prediction / r.gdp - 1) for r in rows]) < 0.25
 
 
 def test_feature_stage_forecaster_beats_train_mean(spark):

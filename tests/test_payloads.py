@@ -82,3 +82,12 @@ def test_names_fall_back_to_code(spark):
     areas = spark.createDataFrame([("AR1", "Alpha")], "area_code string, area_name string")
     got = sorted((r.code, r.area_name) for r in catalog.resolve_names(codes, "code", areas).collect())
     assert got == [("AR1", "Alpha"), ("ZZ9", "ZZ9")]
+
+
+def test_items_that_are_no_records_lose_only_themselves(spark):
+    # Made up for the test: a number, a string, a list and null among good records, and a value that only starts like a number.
+    body = ('[{"page": 1}, [{"date": "2001", "value": 1.5}, 7, "x", [1], null, {"date": "2002", "value": "12d"}, '
+            '{"date": "2003", "value": "2.5"}]]')
+    df = spark.createDataFrame([(1, "AR1", "I", None, 200, body)],
+                               "response_id long, request_area string, indicator_code string, fetched_at timestamp, status int, body string")
+    assert sorted((r.year, r.value) for r in payloads.parse_indicator_records(df).collect()) == [(2001, 1.5), (2003, 2.5)]

@@ -91,3 +91,18 @@ def test_resumed_flow_equals_uninterrupted_run(spark):
         a = StageStore(spark, root, run_id=whole_id).read_run(stage)
         b = StageStore(spark, root, run_id=again_id).read_run(stage)
         assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).count() == 0, stage
+
+
+def test_a_stopped_attempt_is_not_read_and_an_empty_split_is(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="pk-stage-")
+    store = StageStore(spark, root, run_id="r1", resume=True)
+    rows = spark.range(100).selectExpr("id", "'train' AS split")
+    left = f"{store.path('s')}/attempt-0"
+    rows.limit(25).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    assert not os.path.exists(f"{left}/_SUCCESS") and not store.exists("s")
+    assert store.write("s", rows).count() == 100
+    assert StageStore(spark, root, run_id="r1", resume=True).write("s", rows).count() == 100
+    assert StageStore(spark, root).read("s").count() == 100
+    assert store.write("none", rows.where("id < 0"), partition_by=["split"]).count() == 0
