@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.scratch import Scratch
@@ -16,16 +16,21 @@ def text_form() -> Column:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     length = F.greatest(F.length(text), F.lit(1))
-    left = lambda marks: F.length(F.translate(text, marks, ""))
-    share = lambda marks: (F.length(text) - left(marks)) / length
-    return (F.when(share("#$%&*<>{}|\\^~=") > 0.03, "symbols").when(share("0123456789") > 0.03, "figures")
-            .when(share("\n") > 0.01, "lines").otherwise("prose"))
+    rare = F.regexp_replace(text, r"[^0-9#$%&*<>{}|\\^~=]+", "")  # short, so counting within it costs little
+    figures = F.length(F.regexp_replace(rare, "[^0-9]+", ""))
+    return (F.when((F.length(rare) - figures) / length > 0.03, "symbols").when(figures / length > 0.03, "figures")
+            .when(_count(text, "\n") / length > 0.01, "lines").otherwise("prose"))
+
+
+def _count(text: Column, mark: str) -> Column:
+    """How often a character of one byte occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))
 
 
 def token_count() -> Column:
     """Words of the text, counted by their separators."""
     text = F.trim(F.coalesce(F.col("text"), F.lit("")))
-    return F.when(text == "", 0).otherwise(1 + F.length(text) - F.length(F.translate(text, " \n", ""))).cast("double")
+    return F.when(text == "", 0).otherwise(1 + _count(text, " ") + _count(text, "\n")).cast("double")
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, sweeps: int = 25, tolerance: float = 1e-3) -> DataFrame:
@@ -33,25 +38,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, swee
 
     ``targets`` has for each attribute a table (attribute, share); shares add up to
     1. In turn, the weights of all cells with the same value of an attribute are
-    scaled so that they reach its share, until no marginal is off by more than
-    ``tolerance`` or ``sweeps`` are over. Returns ``cells`` with ``weight``.
+    scaled so that they reach its share, until a sweep finds no marginal off by more
+    than ``tolerance`` or ``sweeps`` are over. Returns ``cells`` with ``weight``. There is
+    a row for each combination of values, so sums come from windows without a join.
     """
-    fitted = cells.withColumn("weight", F.col("tokens"))
-    for sweep in range(sweeps):
-        total = F.sum("weight")
-        off = []
-        for name, share in targets.items():
-            sums = fitted.groupBy(name).agg(total.alias("now")).join(share, name)
-            fitted = fitted.join(sums, name).withColumn("weight", F.col("weight") * F.col("share") / F.col("now")).drop("share", "now")
+    fitted = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0))))
+    for name, share in targets.items():
+        fitted = fitted.join(share.withColumnRenamed("share", f"share_{name}"), name)
+    for _ in range(sweeps):
+        fitted = fitted.withColumn("off", F.lit(0.0))
+        for name in targets:
+            now = F.sum("weight").over(Window.partitionBy(name))
+            fitted = fitted.withColumn("now", now).withColumns({
+                "off": F.greatest("off", F.abs(F.col("now") - F.col(f"share_{name}"))),
+                "weight": F.col("weight") * F.col(f"share_{name}") / F.col("now")}).drop("now")
         fitted = scratch.keep(fitted)
-        for name, share in targets.items():
-            off.append(fitted.groupBy(name).agg(total.alias("now")).join(share, name).select(F.abs(F.col("now") - F.col("share")).alias("off")))
-        worst = off[0]
-        for x in off[1:]:
-            worst = worst.unionByName(x)
-        if (worst.agg(F.max("off")).first()[0] or 0) <= tolerance:
+        if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
-    return fitted
+    return fitted.select(*cells.columns, "weight")
 
 
 def mix_sources(docs: DataFrame, flatten: float = 0.9, seed: int = 20) -> DataFrame:
