@@ -45,6 +45,36 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "line", "digest", "bits"])
 
 
+def edit_distance(x: str, y: str) -> int:
+    """Levenshtein distance; a column of the table is held in the bits of two integers (Myers, 1999)."""
+    if not x or not y:
+        return len(x) + len(y)
+    places: dict[str, int] = {}
+    for k, c in enumerate(x):
+        places[c] = places.get(c, 0) | 1 << k
+    every, last = (1 << len(x)) - 1, len(x) - 1
+    up, down, distance = every, 0, len(x)  # bits where the column rises, where it falls, and its last value
+    for c in y:
+        same = places.get(c, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        rise, fall = down | (every & ~(level | up)), up & level
+        distance += (rise >> last & 1) - (fall >> last & 1)
+        rise, fall = (rise << 1 | 1) & every, fall << 1 & every
+        up, down = fall | (every & ~(level | rise)), rise & level
+    return distance
+
+
+def _alike(percent: int):
+    """Keeps the pairs (a, x, b, y) whose texts x and y differ in 100 - percent percent of the longer one at most."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [100 * edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
+                    for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return run
+
+
 def repeated_lines(docs: DataFrame, radius: int = 3, percent: int = 80) -> DataFrame:
     """Which lines of each document repeat an earlier one: doc_id, n_lines, n_dropped, dropped.
 
@@ -74,8 +104,9 @@ def repeated_lines(docs: DataFrame, radius: int = 3, percent: int = 80) -> DataF
     found = texts.join(where, "doc_id").dropDuplicates(["doc_id"]).select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
     words = scratch.keep(found.select("l.digest", F.trim(F.regexp_replace(F.lower(F.get("all", F.col("l.line"))), r"[\x20\x09-\x0D]+", " ")).alias("words")))
     longest = F.greatest(F.length("x"), F.length("y"))
-    links = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b").where(
-        F.least(F.length("x"), F.length("y")) * 100 >= longest * percent).where(F.levenshtein("x", "y") * 100 <= longest * (100 - percent)).select("a", "b")
+    close = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b").where(
+        F.least(F.length("x"), F.length("y")) * 100 >= longest * percent)
+    links = close.select("a", "x", "b", "y").mapInArrow(_alike(percent), "a long, b long")
     roots = components(links, scratch)
     groups = distinct.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
     stays = groups.groupBy("root").agg(F.min("first").alias("stays"))
