@@ -17,6 +17,23 @@ from panelkit.llm.words import Block, blocks, mix
 LINES = "doc_id long, line int, digest long, bits long"
 
 
+def _simhash(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The majority of each bit over the words of each line; lines start at ``first``.
+
+    A 64-bit sum holds several counters, each wide enough for the longest line.
+    """
+    size = np.diff(np.append(first, len(words))).astype(np.uint64)
+    width = next(w for w in (8, 16, 32) if size.max() < 1 << w)
+    ones = np.uint64(sum(1 << k for k in range(0, 64, width)))
+    bits = np.zeros(len(first), np.uint64)
+    for low in range(width):
+        votes = np.add.reduceat((words >> np.uint64(low)) & ones, first)
+        for k in range(0, 64, width):
+            count = (votes >> np.uint64(k)) & np.uint64((1 << width) - 1)
+            bits |= (2 * count > size).astype(np.uint64) << np.uint64(k + low)
+    return bits.view(np.int64)
+
+
 def _line_rows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, line number, digest and SimHash of every line that has a word."""
     starts, ends, _ = block.words()
@@ -31,10 +48,7 @@ def _line_rows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     number = np.searchsorted(breaks, starts[first]) - np.searchsorted(breaks, block.bounds[row])
     place = (np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))).astype(np.uint64)
     digest = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), first))
-    votes = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    size = np.diff(np.append(first, len(words)))
-    bits = np.packbits(2 * np.add.reduceat(votes, first, axis=0, dtype=np.int32) > size[:, None], axis=1).view(np.int64)[:, 0]
-    return row, number, digest.view(np.int64), bits
+    return row, number, digest.view(np.int64), _simhash(words, first)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +59,21 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "line", "digest", "bits"])
 
 
+def _shared_start(x: str, y: str) -> int:
+    """Length of the longest common prefix."""
+    low, high = 0, min(len(x), len(y))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if x[low:middle] == y[low:middle] else (low, middle - 1)
+    return low
+
+
 def edit_distance(x: str, y: str) -> int:
     """Levenshtein distance; a column of the table is held in the bits of two integers (Myers, 1999)."""
+    start = _shared_start(x, y)
+    x, y = x[start:], y[start:]
+    end = _shared_start(x[::-1], y[::-1])
+    x, y = x[:len(x) - end], y[:len(y) - end]
     if not x or not y:
         return len(x) + len(y)
     places: dict[str, int] = {}
