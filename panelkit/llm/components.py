@@ -21,9 +21,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     a, b = links.columns
     stars = scratch.keep(links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
-    before = None
-    while (now := tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())) != before:
-        before = now
+    while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
@@ -32,3 +30,10 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
             F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("s")).select("s.*")
         stars = scratch.keep(small.where("node != root").distinct())
     return stars
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether each node hangs under one root only and no root under another."""
+    ends = stars.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        stars.select(F.col("root").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()

@@ -13,7 +13,9 @@ from panelkit.llm.components import components
 from panelkit.llm.scratch import Scratch
 from panelkit.llm.words import blocks, mix, shingles
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"
+#: Parity bits kept of a set, in words of 64.
+PARITY_WORDS = 8
 SETS = "doc_id long, set_a long, set_b long, shingles array<long>"
 
 
@@ -49,21 +51,31 @@ def _digest(own: np.ndarray) -> tuple[np.int64, np.int64]:
     return own.sum(dtype=np.uint64).astype(np.int64), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)
 
 
+def _parities(own: np.ndarray) -> np.ndarray:
+    """Whether each of equal ranges of hashes holds an odd number of ``own``.
+
+    A hash changes one bit, so two sets differ in at least as many hashes as bits.
+    """
+    counts = np.bincount((own >> np.uint64(32)).astype(np.int64) * (64 * PARITY_WORDS) >> 32, minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(size: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = _borrowing(bands * rows)
         weights = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, odd = [], [], [], []
             for block in blocks(batch["text"]):
                 for own in shingles(block, size):
                     counts.append(len(own))
                     digests.append(_digest(own))
+                    odd.append(_parities(own))
                     keys.append(mix((sketch(own, order).reshape(bands, rows) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64) if len(own) else None)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(counts, pa.int64()), pa.array([a for a, _ in digests], pa.int64()),
-                pa.array([b for _, b in digests], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                pa.array([b for _, b in digests], pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                pa.array(odd, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd"])
 
     return run
 
@@ -95,8 +107,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
        pairs but a star: its centre, the member that shares most buckets with
        others and so the likely original, is paired with the rest. Pairs are
        confirmed on the full sets. Only in buckets that still hold members of
-       different components are these compared across the components, and only
-       documents with few enough shingles of their own to reach ``percent`` at all.
+       different components are these compared across the components; parity bits
+       of the sets rule out most pairs that don't reach ``percent``, and no others.
 
     Documents without words, or with null text, have no shingles and are kept. Rows
     with the same doc_id and text count as one document; a null doc_id is linked
@@ -107,7 +119,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
     sketches = scratch.keep(texts.mapInArrow(_sketches(size, bands, rows), SKETCH))
     same = ["set_a", "set_b", "n_shingles"]
     sets = scratch.keep(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(
-        F.min(F.struct("doc_id", "bands")).alias("m")).select(*same, "m.doc_id", "m.bands"))
+        F.min(F.struct("doc_id", "bands", "odd")).alias("m")).select(*same, "m.*"))
     buckets = sets.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     shared = scratch.keep(buckets.join(shared, ["band", "key"]))
@@ -116,16 +128,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
     wanted = sets.join(peers, "doc_id").select("doc_id", "set_a", "set_b")
     full = scratch.keep(texts.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(size), SETS)
                         .join(wanted, ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "shingles"))
-    roots = _link(shared, full, sets.select("doc_id", "bands"), percent, scratch)
+    roots = _link(shared, full, sets.select("doc_id", "bands", "odd"), percent, scratch)
     groups = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("root", "doc_id").alias("component_id"))
-    return sketches.drop("bands").join(groups, same, "left").select(
+    return sketches.drop("bands", "odd").join(groups, same, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _link(shared: DataFrame, full: DataFrame, bands: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _link(shared: DataFrame, full: DataFrame, bits: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Components (node, root) of the confirmed links within buckets (band, key, member)."""
 
     def alike(a: str, b: str) -> str:
@@ -143,17 +155,13 @@ def _link(shared: DataFrame, full: DataFrame, bands: DataFrame, percent: int, sc
     placed = shared.withColumn("node", F.col("member.doc_id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("member").alias("centre")).where("low < high")
     rest = scratch.keep(placed.join(mixed, ["band", "key"]).where("member != centre").select(
-        "band", "key", "root", F.col("member.doc_id").alias("doc_id"), F.col("member.n_shingles").alias("n")))
-    # Shingles that no other of these documents has can't be shared, which bounds how alike a document can be to any.
-    own = full.join(rest.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    own = own.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    rest = scratch.keep(rest.join(own, "doc_id", "left").withColumn("open", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-                        .where(f"100 * open >= {percent} * n").join(bands, "doc_id"))
+        "band", "key", "root", "member.doc_id", "member.n_shingles").join(bits, "doc_id"))
+    differ = " + ".join(f"bit_count(x.odd[{k}] ^ y.odd[{k}])" for k in range(PARITY_WORDS))
     # A pair counts in the first band in which it agrees.
     pairs = rest.alias("x").join(rest.alias("y"), F.expr(
-        f"""x.band = y.band and x.key = y.key and x.root < y.root
-        and 100 * least(x.open, y.open) >= {percent} * (x.n + y.n - least(x.open, y.open))
+        f"""x.band = y.band and x.key = y.key and x.root < y.root and {alike("x", "y")}
+        and {100 + percent} * ({differ}) <= {100 - percent} * (x.n_shingles + y.n_shingles)
         and array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.band + 1""")).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     more = confirmed(scratch.keep(pairs))
-    return roots if more.isEmpty() else components(links.unionByName(more), scratch)
+    return roots if more.isEmpty() else components(roots.toDF("a", "b").unionByName(more), scratch)
