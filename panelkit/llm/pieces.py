@@ -107,7 +107,7 @@ def lattice(words: Block, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarra
     alone = np.flatnonzero(alone)
     node, start = np.concatenate([*nodes, alone]), np.concatenate([*starts, alone])
     piece = np.concatenate([*pieces, vocabulary.single[words.data[alone]]])
-    order = np.lexsort((node, place[node]))
+    order = np.argsort((place[node] * len(words.data) + node) * (vocabulary.longest + 1) + node - start)  # by place, node and length
     node, start, piece = node[order], start[order], piece[order]
     logs = vocabulary.scores[piece]
     total = np.zeros(len(words.data) + 1)  # of the node before each byte; 0 before a word
@@ -134,6 +134,17 @@ def _units(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, block.bounds)
 
 
+def _drawn(edges: np.ndarray, last: np.ndarray, spot: np.ndarray) -> np.ndarray:
+    """The first edge beyond each spot, sought backwards from the ``last`` of its node, where the long and likely pieces are."""
+    at = last.copy()
+    left = np.flatnonzero((at > 0) & (edges[at - 1] > spot))
+    while len(left):
+        at[left] -= 1
+        now = at[left]
+        left = left[(now > 0) & (edges[now - 1] > spot[left])]
+    return at
+
+
 def sample(block: Block, seeds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all rows of a block and where each row's ids start.
 
@@ -157,7 +168,7 @@ def sample(block: Block, seeds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.
     while len(alive):
         node = base[alive] + at[alive]
         draw = (mix(seed[alive] + mix(at[alive].astype(np.uint64))) >> np.uint64(12)).astype(np.float64) / 2.0 ** 52
-        piece = pieces[np.minimum(np.searchsorted(edges, node + draw, "right"), last[node])]
+        piece = pieces[_drawn(edges, last[node], node + draw)]
         owners.append(alive)
         drawn.append(piece)
         at[alive] -= vocabulary.lengths[piece]

@@ -8,7 +8,7 @@ object is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,7 @@ class Block:
     first: int
     data: np.ndarray
     bounds: np.ndarray
+    _sums: dict[bool, np.ndarray] = field(default_factory=dict)
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of each word, and for each row the index of its first word (one more at the end)."""
@@ -65,8 +66,10 @@ class Block:
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
         """A hash of the bytes of each span; with ``fold_case`` A-Z count as a-z."""
         up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_BYTE_FOLDED if fold_case else _BYTE)[self.data] * up[:-1], out=sums[1:])
+        if fold_case not in self._sums:
+            self._sums[fold_case] = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum((_BYTE_FOLDED if fold_case else _BYTE)[self.data] * up[:-1], out=self._sums[fold_case][1:])
+        sums = self._sums[fold_case]
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
