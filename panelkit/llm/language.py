@@ -18,10 +18,6 @@ UNITS = 12
 STRIP = 1 << 18
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 @dataclass
 class LanguageModel:
     """A gated recurrent network in each direction and a softmax over ``languages`` at every byte.
@@ -37,25 +33,40 @@ class LanguageModel:
     def states(self, data: np.ndarray, d: int, keep: list | None = None) -> np.ndarray:
         """The state after each byte of the windows in ``data`` (windows by bytes), as (bytes, windows, units)."""
         x, u = self.params[f"x{d}"], self.params[f"u{d}"]
+        # A sigmoid is a tanh of half its input.
+        x_gates, u_gates = 0.5 * x[:, :2 * UNITS], 0.5 * u[:, :2 * UNITS]
+        x_new, u_new = x[:, 2 * UNITS:].copy(), u[:, 2 * UNITS:].copy()
+        columns = data.T.astype(np.intp)
         h = np.zeros((len(data), UNITS), np.float32)
         out = np.empty((data.shape[1], *h.shape), np.float32)
         for t in range(data.shape[1])[::1 - 2 * d]:
-            inputs, past = x[data[:, t]], h @ u
-            gates = _sigmoid(inputs[:, :2 * UNITS] + past[:, :2 * UNITS])
+            gates = h @ u_gates
+            gates += x_gates.take(columns[t], axis=0)
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
             z, r = gates[:, :UNITS], gates[:, UNITS:]
-            n = np.tanh(inputs[:, 2 * UNITS:] + r * past[:, 2 * UNITS:])
+            past = h @ u_new
+            n = r * past
+            n += x_new.take(columns[t], axis=0)
+            np.tanh(n, out=n)
             if keep is not None:
-                keep.append((t, h, z, r, n, past[:, 2 * UNITS:]))
-            h = n + z * (h - n)
+                keep.append((t, h, z, r, n, past))
+            h = h - n
+            h *= z
+            h += n
             out[t] = h
         return out
 
     def byte_chances(self, data: np.ndarray) -> np.ndarray:
         """The chance of each language at each byte, as (bytes, windows, languages)."""
-        both = np.concatenate([self.states(data, 0), self.states(data, 1)], axis=2)
-        scores = both @ self.params["v"] + self.params["c"]
-        scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-        return scores / scores.sum(axis=2, keepdims=True)
+        states = [self.states(data, d).reshape(-1, UNITS).T for d in range(2)]
+        v = self.params["v"].T
+        scores = v[:, :UNITS] @ states[0] + v[:, UNITS:] @ states[1] + self.params["c"][:, None]
+        scores -= scores.max(axis=0)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=0)
+        return scores.reshape(-1, data.shape[1], len(data)).transpose(1, 2, 0)
 
 
 def train(data: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 300, batch: int = 128, rate: float = 0.01) -> LanguageModel:
