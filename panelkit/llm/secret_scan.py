@@ -18,7 +18,8 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A name, '=' and its value are candidates of their own; '=' at the end pads the one before.
+CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{16,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Encodings from the narrowest alphabet to the widest, each with its characters.
 ENCODINGS = {
     "hex": "0123456789abcdef",
@@ -46,6 +47,7 @@ def chance_of_writing(word: str) -> float:
       uniform alphabet. Written language repeats letters; its expected number of
       equal pairs and their deviation tell how unusually few there are.
     - Runs: random strings keep changing between digits, capitals and small letters.
+      Marks such as '_' join words, so they count as no change.
     - Serial correlation: neighbours in written words alternate between vowels and
       consonants; random strings show no such order.
 
@@ -63,7 +65,7 @@ def chance_of_writing(word: str) -> float:
     if len(alphabet) == 16:  # sixteen characters repeat more often than 26 letters do
         mean, spread = mean * 26 / 16, spread * 26 / 16
     uniform = _below((pairs - mean) / spread)
-    kinds = [c.isdigit() + 2 * c.isupper() for c in word]
+    kinds = [c.isdigit() + 2 * c.isupper() for c in word if c.isalnum()]
     switches = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     runs = sum(math.comb(n - 1, k) * SWITCH ** k * (1 - SWITCH) ** (n - 1 - k) for k in range(switches, min(n, switches + 40))) if switches else 1.0
     vowels = [c in "aeiouyAEIOUY" for c in word]
@@ -87,8 +89,8 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in frame["text"]:
             text = text or ""
             base = base_spans(text)
-            more = [{"start": m.start(), "stop": m.end(), "length": max(k for k, x in enumerate(LENGTHS) if x <= m.end() - m.start()),
-                     "step": min(STEPS - 1, int(-math.log10(max(chance_of_writing(m[0]), 1e-39)) / STEP))}
+            more = [{"start": m.start(), "stop": m.end(), "length": max(k for k, x in enumerate(LENGTHS) if x <= len(m[1])),
+                     "step": min(STEPS - 1, int(-math.log10(max(chance_of_writing(m[1]), 1e-39)) / STEP))}
                     for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in base)]
             spans = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in base)
             rows.append((*(sum(k == x for _, k, _ in base) for x in range(3)), spans, hashlib.sha256(spans.encode()).hexdigest(), more))
