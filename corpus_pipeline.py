@@ -35,8 +35,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of each group that shares at least 80 % of its five-word shingles."""
+    gone = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -101,7 +101,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, bands: in
     smallest doc_id that links lead to, itself included) and kept (it is that one).
 
     1. Each text is reduced to one-permutation MinHash values in ``bands`` bands of
-       ``rows``; a pair at 85 % misses all 20 bands about once in 100,000 pairs.
+       ``rows``; a pair at 85 % misses all 20 bands about once in 100,000 pairs,
+       one at 80 % about four times in 10,000.
     2. Documents with equal sets are one from here on, however many they are.
     3. Documents that agree in a band share a bucket. A bucket doesn't give all its
        pairs but a star: its centre, the member that shares most buckets with
