@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
-from panelkit.llm.fingerprints import within_radius
 from panelkit.llm.scratch import Scratch
 from panelkit.llm.words import Block, blocks, mix
 
-LINES = "doc_id long, line int, digest long, bits long"
+LINES = "doc_id long, line int, digest long, n_words int, n_chars int, bits long, more_bits long, runs array<long>"
+#: Runs of words kept of a line, and the most words a line has whose runs of two count too.
+RUNS, SHORT = 16, 6
 
 
 def _simhash(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -34,8 +36,33 @@ def _simhash(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def _line_rows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, line number, digest and SimHash of every line that has a word."""
+def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of three neighbouring words of each line, as values and list offsets.
+
+    The start and the end of a line count as words. Lines of ``SHORT`` words at most
+    also have their runs of two. The ``RUNS`` smallest hashes are kept, so two lines
+    keep a common run unless most of their runs differ.
+    """
+    size = np.diff(np.append(first, len(words)))
+    line = np.repeat(np.arange(len(first)), size)
+    padded = np.full(len(words) + 2 * len(first), 1, np.uint64)
+    padded[np.arange(len(words)) + 2 * line + 1] = words
+    padded[first + size + 2 * np.arange(len(first)) + 1] = 2
+    at = np.arange(len(words)) + 2 * line
+    pairs = padded[:-1] * np.uint64(0x9E3779B97F4A7C15) + padded[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    short = np.repeat(size <= SHORT, size + 2)[:-1] & (padded[:-1] != 2)
+    owner = np.concatenate((line, np.repeat(np.arange(len(first)), size + 2)[:-1][short])).astype(np.uint64)
+    hashes = mix(np.concatenate((pairs[at] + padded[at + 2] * np.uint64(0x165667B19E3779F9), pairs[short])))
+    found = np.sort(owner << np.uint64(40) | hashes >> np.uint64(24))
+    found = found[np.concatenate(([True], found[1:] != found[:-1]))]
+    owner = (found >> np.uint64(40)).astype(np.int64)
+    starts = np.searchsorted(owner, np.arange(len(first)))
+    kept = np.arange(len(found)) - starts[owner] < RUNS
+    return (found[kept] & np.uint64((1 << 40) - 1)).view(np.int64), np.append(0, np.cumsum(np.bincount(owner[kept], minlength=len(first))))
+
+
+def _line_rows(block: Block) -> tuple[np.ndarray, list[pa.Array]]:
+    """The row of every line that has a word, and its columns of ``LINES`` after doc_id."""
     starts, ends, _ = block.words()
     words = block.hashes(starts, ends)
     breaks = np.flatnonzero(block.data == 10)
@@ -43,20 +70,28 @@ def _line_rows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     line = np.searchsorted(edges, starts, "right") - 1
     first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))) if len(line) else line
     if not len(first):
-        return (np.zeros(0, np.int64),) * 4
+        return np.zeros(0, np.int64), [pa.array([], f.type) for f in _COLUMNS]
     row = np.searchsorted(block.bounds, starts[first], "right") - 1
     number = np.searchsorted(breaks, starts[first]) - np.searchsorted(breaks, block.bounds[row])
-    place = (np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))).astype(np.uint64)
+    size = np.diff(np.append(first, len(words)))
+    place = (np.arange(len(words)) - np.repeat(first, size)).astype(np.uint64)
     digest = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), first))
-    return row, number, digest.view(np.int64), _simhash(words, first)
+    letters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))  # bytes that start a character
+    chars = np.add.reduceat(letters[ends] - letters[starts], first) + size - 1
+    runs, offsets = _runs(words, first)
+    columns = number, digest.view(np.int64), size, chars, _simhash(words, first), _simhash(mix(words), first)
+    return row, [*(pa.array(c, f.type) for c, f in zip(columns, _COLUMNS, strict=False)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(runs))]
+
+
+_COLUMNS = [pa.field("line", pa.int32()), pa.field("digest", pa.int64()), pa.field("n_words", pa.int32()), pa.field("n_chars", pa.int32()),
+            pa.field("bits", pa.int64()), pa.field("more_bits", pa.int64()), pa.field("runs", pa.list_(pa.int64()))]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
-            row, number, digest, bits = _line_rows(block)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row + block.first)), pa.array(number, pa.int32()), pa.array(digest, pa.int64()), pa.array(bits, pa.int64())],
-                                             ["doc_id", "line", "digest", "bits"])
+            row, columns = _line_rows(block)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row + block.first)), *columns], ["doc_id", *(f.name for f in _COLUMNS)])
 
 
 def _shared_start(x: str, y: str) -> int:
@@ -91,24 +126,38 @@ def edit_distance(x: str, y: str) -> int:
     return distance
 
 
+def _share_words(x: str, y: str) -> bool:
+    """Whether half of the words are common, which costs far less to tell than the edit distance; short lines always pass."""
+    a, b = x.split(" "), y.split(" ")
+    return min(len(a), len(b)) <= SHORT or 2 * (Counter(a) & Counter(b)).total() >= max(len(a), len(b))
+
+
 def _alike(percent: int):
     """Keeps the pairs (a, x, b, y) whose texts x and y differ in 100 - percent percent of the longer one at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [100 * edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
+            near = [_share_words(x, y) and 100 * edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
                     for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return run
 
 
-def repeated_lines(docs: DataFrame, radius: int = 3, percent: int = 80) -> DataFrame:
+def _may_be_alike(x: str, y: str, radius: int, percent: int) -> str:
+    """Whether the lengths of two lines and, unless one is short, their SimHashes allow a link."""
+    return f"""100 * least({x}.n_chars, {y}.n_chars) >= {percent} * greatest({x}.n_chars, {y}.n_chars)
+        and (least({x}.n_words, {y}.n_words) <= {SHORT} or bit_count({x}.bits ^ {y}.bits) + bit_count({x}.more_bits ^ {y}.more_bits) <= {radius})"""
+
+
+def repeated_lines(docs: DataFrame, radius: int = 40, percent: int = 80) -> DataFrame:
     """Which lines of each document repeat an earlier one: doc_id, n_lines, n_dropped, dropped.
 
     Lines are compared by their words, A-Z as a-z. Equal lines are one from the
-    start. The others get a SimHash of their words; those whose hashes differ in
-    ``radius`` bits at most meet in tables of equal bit blocks, and are linked if
-    their edit distance is no more than 100 - ``percent`` percent of the longer one.
+    start. The others meet where they share a run of neighbouring words. They are
+    compared if the 128-bit SimHashes of their words differ in ``radius`` bits at most
+    and half of their words are common (lines of few words always are), and linked if their edit distance is no more than 100 - ``percent`` percent of the
+    longer one. With a fifth of the words changed, SimHashes differ in 26 bits on
+    average, and in over 40 about once in 1,000 pairs; those of unrelated lines differ in 64.
     Of each group of linked lines the first stays: the one in the smallest doc_id,
     and there the first. ``dropped`` holds the numbers, from 0, of the others.
 
@@ -118,22 +167,27 @@ def repeated_lines(docs: DataFrame, radius: int = 3, percent: int = 80) -> DataF
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     lines = scratch.keep(texts.mapInArrow(_lines, LINES))
-    distinct = scratch.keep(lines.groupBy("digest", "bits").agg(F.min(F.struct("doc_id", "line")).alias("first")))
-    pairs = within_radius(distinct, distinct, radius).where("query < match")
-    # Lines with equal hashes but other words form a chain; each is compared with the first of them.
-    heads = distinct.groupBy("bits").agg(F.min("digest").alias("head"), F.count("*").alias("n"))
-    same = distinct.join(heads.where("n > 1"), "bits").where("digest != head").select(F.col("head").alias("a"), F.col("digest").alias("b"))
-    pairs = pairs.join(heads.select(F.col("bits").alias("query"), F.col("head").alias("a")), "query").join(
-        heads.select(F.col("bits").alias("match"), F.col("head").alias("b")), "match").select("a", "b")
-    pairs = scratch.keep(pairs.unionByName(same))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(distinct, "digest")
-    where = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "digest")).alias("lines"))
-    found = texts.join(where, "doc_id").dropDuplicates(["doc_id"]).select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
-    words = scratch.keep(found.select("l.digest", F.trim(F.regexp_replace(F.lower(F.get("all", F.col("l.line"))), r"[\x20\x09-\x0D]+", " ")).alias("words")))
-    longest = F.greatest(F.length("x"), F.length("y"))
-    close = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b").where(
-        F.least(F.length("x"), F.length("y")) * 100 >= longest * percent)
-    links = close.select("a", "x", "b", "y").mapInArrow(_alike(percent), "a long, b long")
+    facts = ["n_words", "n_chars", "bits", "more_bits"]
+    distinct = scratch.keep(lines.groupBy("digest", *facts).agg(F.min(F.struct("doc_id", "line", "runs")).alias("m")).select(
+        "digest", *facts, F.struct("m.doc_id", "m.line").alias("first"), "m.runs"))
+    run = Window.partitionBy("run")
+    met = distinct.select(F.explode("runs").alias("run"), "digest")
+    shared = scratch.keep(met.withColumns({"head": F.min("digest").over(run), "n": F.count("*").over(run)}).where("n > 1").drop("n"))
+    known = distinct.select("digest", F.struct("digest", *facts).alias("line"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of digests whose lines are alike."""
+        pairs = scratch.keep(pairs.distinct())
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(distinct, "digest")
+        where = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "digest")).alias("lines"))
+        found = texts.join(where, "doc_id").dropDuplicates(["doc_id"]).select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
+        words = scratch.keep(found.select("l.digest", F.trim(F.regexp_replace(F.lower(F.get("all", F.col("l.line"))), r"[\x20\x09-\x0D]+", " ")).alias("words")))
+        close = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b")
+        return scratch.keep(close.select("a", "x", "b", "y").mapInArrow(_alike(percent), "a long, b long"))
+
+    # Each line is compared with the first one of those that share a run.
+    stars = shared.where("head != digest").select(F.col("head").alias("a"), F.col("digest").alias("b")).distinct()
+    links = confirmed(stars.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").where(_may_be_alike("x", "y", radius, percent)).select("a", "b"))
     roots = components(links, scratch)
     groups = distinct.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
     stays = groups.groupBy("root").agg(F.min("first").alias("stays"))
