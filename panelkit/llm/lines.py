@@ -189,6 +189,13 @@ def repeated_lines(docs: DataFrame, radius: int = 40, percent: int = 80) -> Data
     stars = shared.where("head != digest").select(F.col("head").alias("a"), F.col("digest").alias("b")).distinct()
     links = confirmed(stars.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").where(_may_be_alike("x", "y", radius, percent)).select("a", "b"))
     roots = components(links, scratch)
+    # Those still in different groups are compared with each other.
+    placed = shared.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    several = placed.withColumns({"low": F.min("root").over(run), "high": F.max("root").over(run)}).where("low < high and digest != head")
+    rest = scratch.keep(several.select("run", "root", "digest").join(known, "digest").select("run", "root", "line.*"))
+    more = confirmed(rest.alias("x").join(rest.alias("y"), F.expr("x.run = y.run and x.root < y.root and " + _may_be_alike("x", "y", radius, percent))).select(
+        F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
+    roots = roots if more.isEmpty() else components(roots.toDF("a", "b").unionByName(more), scratch)
     groups = distinct.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
     stays = groups.groupBy("root").agg(F.min("first").alias("stays"))
     settled = scratch.keep(groups.join(stays, "root").select("digest", "stays"))
