@@ -162,7 +162,7 @@ def repeated_lines(docs: DataFrame, radius: int = 40, percent: int = 80) -> Data
     and there the first. ``dropped`` holds the numbers, from 0, of the others.
 
     Lines without words are neither counted nor dropped, so null and empty texts
-    have none. Rows that repeat a doc_id count as one document.
+    have a row with none. Rows that repeat a doc_id count as one document.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -200,6 +200,7 @@ def repeated_lines(docs: DataFrame, radius: int = 40, percent: int = 80) -> Data
     stays = groups.groupBy("root").agg(F.min("first").alias("stays"))
     settled = scratch.keep(groups.join(stays, "root").select("digest", "stays"))
     drop = F.struct("doc_id", "line") != F.col("stays")
-    return lines.join(settled, "digest").groupBy("doc_id").agg(
+    every = lines.join(settled, "digest").select("doc_id", "line", "stays").unionByName(texts.select("doc_id"), allowMissingColumns=True)
+    return every.groupBy("doc_id").agg(
         F.count_distinct("line").alias("n_lines"), F.sort_array(F.collect_set(F.when(drop, F.col("line")))).alias("dropped")).select(
         "doc_id", "n_lines", F.size("dropped").alias("n_dropped"), "dropped")
