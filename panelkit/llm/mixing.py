@@ -58,27 +58,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, swee
     return fitted.select(*cells.columns, "weight")
 
 
-def mix_sources(docs: DataFrame, flatten: float = 0.9, seed: int = 20) -> DataFrame:
+def mix_sources(docs: DataFrame, flatten: float = 0.9, seed: int = 20, size: float = 1.0) -> DataFrame:
     """Documents sampled so that their tokens approach target shares of source, language and topic.
 
     The target share of each value is its share of the tokens to the power
     ``flatten``, scaled to 1: below 1, large sources and languages give way to
     small ones. ``rake`` fits the cells of the three attributes to all three
-    marginals. The ratio of fitted to present tokens is the chance of a document
-    to stay, scaled so that the largest ratio is 1 and no chance has to be cut.
+    marginals. The mix has about ``size`` times the tokens of ``docs``. The ratio of
+    fitted to present tokens is how often a document is expected in it: documents
+    of small cells repeat, so these don't lower the chances of all others.
 
-    Returns the rows that stay, with all their columns. The draw depends on doc_id,
+    Returns the rows of the mix, with all their columns. The draw depends on doc_id,
     text and ``seed`` only, so a lost task draws the same again; rows that repeat
-    both stay or go together. Null source or language is a value of its own. Texts
-    without words weigh nothing and always stay.
+    are drawn alike. Null source or language is a value of its own. Texts
+    without words weigh nothing and stay once.
     """
-    rated = sampling_chances(docs, flatten)
+    rated = expected_copies(docs, flatten, size)
     draw = F.pmod(F.xxhash64("doc_id", F.xxhash64("text"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return rated.where(draw < F.col("mix_chance")).select(*docs.columns)
+    copies = F.floor(F.col("mix_copies") + draw).cast("int")
+    return rated.withColumn("mix_copies", copies).where("mix_copies > 0").withColumn(
+        "mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
 
 
-def sampling_chances(docs: DataFrame, flatten: float = 0.9) -> DataFrame:
-    """``docs`` with mix_source, mix_lang, mix_topic, mix_tokens and the calibrated mix_chance of each row."""
+def expected_copies(docs: DataFrame, flatten: float = 0.9, size: float = 1.0) -> DataFrame:
+    """``docs`` with mix_source, mix_lang, mix_topic, mix_tokens and mix_copies, how often each row is expected in the mix."""
     scratch = Scratch(docs.sparkSession, "mixing")
     names = ["mix_source", "mix_lang", "mix_topic"]
     value = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("none"))
@@ -88,6 +91,8 @@ def sampling_chances(docs: DataFrame, flatten: float = 0.9) -> DataFrame:
     for name in names:
         flat = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("flat"))
         targets[name] = scratch.keep(flat.crossJoin(F.broadcast(flat.agg(F.sum("flat").alias("all")))).select(name, (F.col("flat") / F.col("all")).alias("share")))
-    ratios = rake(cells, targets, scratch).select(*names, (F.col("weight") / F.col("tokens")).alias("ratio"))
-    most = ratios.agg(F.max("ratio")).first()[0] or 1.0
-    return rated.join(ratios, names, "left").withColumn("mix_chance", F.coalesce(F.col("ratio") / most, F.lit(1.0))).drop("ratio")
+    fitted = rake(cells, targets, scratch)
+    sums = fitted.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    scale = size * sums.tokens / sums.weight if sums.weight else 1.0
+    ratios = fitted.select(*names, (F.col("weight") / F.col("tokens") * scale).alias("ratio"))
+    return rated.join(ratios, names, "left").withColumn("mix_copies", F.coalesce("ratio", F.lit(1.0))).drop("ratio")
