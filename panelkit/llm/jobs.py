@@ -12,9 +12,12 @@ from panelkit.llm.language import fit_language, identify_language
 from panelkit.llm.lines import repeated_lines
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_dedup import near_duplicates
+from panelkit.llm.passages import remove_repeated_passages
+from panelkit.llm.periodic import collapse_repeats
 from panelkit.llm.pieces import decode, encode
 from panelkit.llm.secret_scan import scan_secrets
 from panelkit.llm.toxicity import fit_toxicity, score_toxicity
+from panelkit.llm.whitening import whiten
 from panelkit.sources.tables import table_path
 
 
@@ -72,6 +75,29 @@ def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines(documents(spark, tables_dir))
 
 
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """For each document its longest phrase repeated over and over (the first, if several are), and digests of all of them and of the text without them."""
+    found = collapse_repeats(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document occurred word for word in passages before, and a digest of the rest."""
+    return remove_repeated_passages(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading principal components of each embedding, whitened."""
+    return whiten(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
 def piece_model(folder: str | None = None) -> bytes:
     """The SentencePiece model in a folder of tokenizer files, TOKENIZER_DIR unless given."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
