@@ -81,6 +81,13 @@ def _pack(width: int, block_bytes: int):
     return run
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the packed table, one at a time, as each is large."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _candidates(row: dict, width: int) -> tuple[Texts, np.ndarray]:
     """The texts of a block, and the first place of each distinct window whose phrase occurs twice, here or in other blocks."""
     texts = Texts(pa.decompress(row["texts"], row["size"], "zstd", asbytes=True), width)
@@ -93,14 +100,13 @@ def _candidates(row: dict, width: int) -> tuple[Texts, np.ndarray]:
 def _windows(width: int):
     """The distinct candidate windows of each block, with the document of their first place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                texts, firsts = _candidates(row, width)
-                ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(texts.windows[firsts].view(np.int64)), pa.array(ids[np.searchsorted(texts.rows, firsts, "right") - 1]),
-                    pa.array(np.full(len(firsts), row["block"], np.int64)), pa.array(np.arange(len(firsts), dtype=np.int32))],
-                    ["window", "doc_id", "block", "at"])
+        for row in _blocks(batches):
+            texts, firsts = _candidates(row, width)
+            ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(texts.windows[firsts].view(np.int64)), pa.array(ids[np.searchsorted(texts.rows, firsts, "right") - 1]),
+                pa.array(np.full(len(firsts), row["block"], np.int64)), pa.array(np.arange(len(firsts), dtype=np.int32))],
+                ["window", "doc_id", "block", "at"])
 
     return run
 
@@ -133,31 +139,30 @@ def _located(texts: Texts, firsts: np.ndarray, width: int) -> np.ndarray:
 def _first_only(width: int):
     """Each document without the words of windows that occurred before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                texts, firsts = _candidates(row, width)
-                earliest = np.zeros(len(firsts), bool)
-                earliest[row["earliest"] or []] = True
-                places = _located(texts, firsts, width)
-                order = np.argsort(texts.windows[firsts])
-                known = texts.windows[firsts[order]]
-                at = np.searchsorted(known, texts.windows[places])
-                same = at < len(known)
-                same[same] = known[at[same]] == texts.windows[places[same]]
-                places, first = places[same], order[at[same]]
-                later = places[(places != firsts[first]) | ~earliest[first]]
-                change = np.zeros(len(texts.starts) + 1, np.int64)
-                change[later] += 1
-                np.add.at(change, later + width, -1)
-                gone = np.cumsum(change)[:-1] > 0
-                removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[texts.rows])
-                kept = texts.data.split(b"\n")[:-1]
-                for i in np.flatnonzero(removed).tolist():
-                    kept[i] = b" ".join(compress(kept[i].split(b" "), (~gone[texts.rows[i]:texts.rows[i + 1]]).tolist()))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(texts.rows)), pa.array(removed),
-                    pa.array([k if has else None for k, has in zip(kept, row["has_text"], strict=True)], pa.binary()).cast(pa.string())],
-                    ["doc_id", "n_words", "n_removed", "text"])
+        for row in _blocks(batches):
+            texts, firsts = _candidates(row, width)
+            earliest = np.zeros(len(firsts), bool)
+            earliest[row["earliest"] or []] = True
+            places = _located(texts, firsts, width)
+            order = np.argsort(texts.windows[firsts])
+            known = texts.windows[firsts[order]]
+            at = np.searchsorted(known, texts.windows[places])
+            same = at < len(known)
+            same[same] = known[at[same]] == texts.windows[places[same]]
+            places, first = places[same], order[at[same]]
+            later = places[(places != firsts[first]) | ~earliest[first]]
+            change = np.zeros(len(texts.starts) + 1, np.int64)
+            change[later] += 1
+            np.add.at(change, later + width, -1)
+            gone = np.cumsum(change)[:-1] > 0
+            removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[texts.rows])
+            kept = texts.data.split(b"\n")[:-1]
+            for i in np.flatnonzero(removed).tolist():
+                kept[i] = b" ".join(compress(kept[i].split(b" "), (~gone[texts.rows[i]:texts.rows[i + 1]]).tolist()))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(texts.rows)), pa.array(removed),
+                pa.array([k if has else None for k, has in zip(kept, row["has_text"], strict=True)], pa.binary()).cast(pa.string())],
+                ["doc_id", "n_words", "n_removed", "text"])
 
     return run
 

@@ -146,12 +146,10 @@ def _suspects(words: np.ndarray, rows: np.ndarray, repeats: int) -> Iterator[tup
         near = back <= np.repeat(largest, np.diff(cuts))
         if near.all():
             starts = np.maximum(places[cuts[:-1]] - largest, rows[row[places[cuts[:-1]]]])
-            ends = places[cuts[1:] - 1] + 3
-            first = 0
-            for k in range(1, len(starts) + 1):
-                if k == len(starts) or starts[k] >= ends[first:k].max():
-                    yield int(starts[first:k].min()), int(ends[first:k].max())
-                    first = k
+            order = np.argsort(starts)
+            starts, ends = starts[order], np.maximum.accumulate((places[cuts[1:] - 1] + 3)[order])
+            apart = np.flatnonzero(starts[1:] >= ends[:-1])  # those that overlap are one
+            yield from zip(starts[np.concatenate(([0], apart + 1))].tolist(), ends[np.concatenate((apart, [-1]))].tolist(), strict=True)
             return
         places, back = places[near], back[near]
 
