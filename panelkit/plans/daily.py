@@ -109,9 +109,10 @@ def window_samples(df: DataFrame, features: Sequence[str], window: int = 5) -> D
     return s.withColumn("split", F.when(F.col("year") <= TRAIN_END, "train").otherwise("test"))
 
 
-def fit_forecaster(samples: DataFrame, features: Sequence[str], family: str = "linear", **params) -> WindowForecaster:
-    level = [f for f in features if f in LEVEL_FEATURES]
-    return WindowForecaster(features, TARGET, level=level, family=family, **params).fit(
+def fit_forecaster(samples: DataFrame, features: Sequence[str], family: str = "linear",
+                   level: Sequence[str] = LEVEL_FEATURES, **params) -> WindowForecaster:
+    """A forecaster fitted to the train windows; ``level`` names features in currency units, not those already scaled."""
+    return WindowForecaster(features, TARGET, level=[f for f in features if f in level], family=family, **params).fit(
         samples.where(F.col("split") == "train"))
 
 
@@ -133,11 +134,15 @@ def prepare_clean_panel(spark: SparkSession, tables_dir: str, store: StageStore
     """Scheduled prepare stage: merged panel with rule and model gap filling, committed with its models."""
     store = _store(spark, tables_dir, "prepare", store)
     clean, models = prepare(panel(spark, tables_dir), rates(spark, tables_dir))
-    out = store.write("clean_panel", clean)
-    for target, imp in models.items():
-        if imp.model is not None:
-            store.save_model(f"impute_model_{target}", imp.model)
-    return out
+    _save_imputers(store, models)
+    return store.write("clean_panel", clean)
+
+
+def _save_imputers(store: StageStore, models: dict[str, impute.ModelImputer]) -> None:
+    """Save each fitted imputer whole, before the table, so a committed table always has its imputers."""
+    for target, imputer in models.items():
+        if imputer.model is not None:
+            store.save_model(f"impute_model_{target}", imputer)
 
 
 def extract_features_and_split(spark: SparkSession, tables_dir: str, store: StageStore | None = None) -> DataFrame:
@@ -179,7 +184,7 @@ def train_and_evaluate_forecaster(spark: SparkSession, tables_dir: str, store: S
     cols = [TARGET, *ENGINEERED]
     samples = window_samples(feats, cols)
     model = fit_forecaster(samples, cols)
-    store.save_model("forecaster", model.model)
+    store.save_model("forecaster", model)
     bt = store.write("backtest", backtest(model, samples))
     m = store.write("test_metrics", test_metrics(bt)).first()
     if m is not None:
@@ -211,10 +216,8 @@ def run_daily(spark: SparkSession, tables_dir: str, run_id: str | None = None, r
     clean = store.reused("clean_panel")
     if clean is None:
         clean_df, models = prepare(clean_panel(wide, SPEC), side, num_trees=num_trees)
+        _save_imputers(store, models)
         clean = store.write("clean_panel", clean_df)
-        for target, imp in models.items():
-            if imp.model is not None:
-                store.save_model(f"impute_model_{target}", imp.model)
     maybe_stop("clean_panel")
     feats = store.write("features", features_table(clean), ["split"])
     maybe_stop("features")
@@ -230,7 +233,8 @@ def run_daily(spark: SparkSession, tables_dir: str, run_id: str | None = None, r
     maybe_stop("scaled")
     cols = [TARGET, *[c for c in ENGINEERED if c in chosen]]
     samples = window_samples(scaled, cols)
-    model = fit_forecaster(samples, cols)
+    model = fit_forecaster(samples, cols, level=(TARGET,))  # the other features are standardised already
+    store.save_model("forecaster", model)
     bt = store.write("backtest", backtest(model, samples))
     m = store.write("test_metrics", test_metrics(bt)).first()
     if m is not None:

@@ -1,10 +1,9 @@
 """Model-based jobs: boosted-tree importances and filters, recursive
 elimination, and pooled window forecasters (next year, several targets,
-backtest, model families, early stopping)."""
+backtest, model families)."""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from panelkit.operators.features import ENGINEERED, build_features
 from panelkit.operators.forecast import FAMILIES, WindowForecaster
 from panelkit.plans import daily
 from panelkit.plans.common import EARLY_TRAIN_END, SPEC, TRAIN_END, panel
+from panelkit.plans.forecasting import PANEL_LEVELS
 from panelkit.plans.modeling import NEXT_STEP_FEATURES
 from panelkit.session import checkpoint
 from panelkit.spec import MEASURES
@@ -68,10 +68,6 @@ def recursive_elimination(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "feature string, elimination_rank int, kept boolean")
 
 
-# Currency-level window features, divided by the window's last GDP before fitting.
-PANEL_LEVELS = ("gdp", "exports", "imports")
-
-
 def _panel_samples(spark: SparkSession, tables_dir: str, targets=TARGET) -> tuple[DataFrame, DataFrame]:
     p = panel(spark, tables_dir)
     s = sequences.make_sequences(p, NEXT_STEP_FEATURES, targets, SPEC, 5, horizon=1)
@@ -103,13 +99,10 @@ def forecast_multi_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     p, samples = _panel_samples(spark, tables_dir, list(MULTI_TARGETS))
     latest = sequences.latest_window(p, NEXT_STEP_FEATURES, SPEC, 5).withColumnRenamed("last_year", "year")
     latest = latest.where(~sequences.has_null(F.col("x")))
-    out = latest.select("country", "year")
     complete = samples.where(~F.exists("y", lambda v: v.isNull()))
     for i, (target, name) in enumerate(MULTI_TARGETS.items()):
-        labelled = complete.withColumn("y", F.get(F.col("y"), i))
-        model = _forecaster(target).fit(labelled)
-        out = out.join(model.predict(latest, out=name).select("country", name), "country", "left")
-    return out.select("country", (F.col("year") + 1).cast("int").alias("year"), *MULTI_TARGETS.values())
+        latest = _forecaster(target).fit(complete.withColumn("y", F.get(F.col("y"), i))).predict(latest, out=name)
+    return latest.select("country", (F.col("year") + 1).cast("int").alias("year"), *MULTI_TARGETS.values())
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,37 +127,3 @@ def compare_model_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def fit_forecaster_early_stopping(spark: SparkSession, tables_dir: str, patience: int = 5,
-                                  max_iter: int = 60) -> DataFrame:
-    """Boosted window forecaster trained with a validation split (2016-2018) and patience-based stopping.
-
-    The ensemble is grown once to ``max_iter`` rounds; the loss of every
-    prefix is evaluated on training and validation samples, and training
-    stops at the first round after which validation loss has not improved
-    for ``patience`` rounds. Returns the per-round history up to the stop,
-    marking the best round (the number of rounds to keep) and the stop.
-    """
-    _, samples = _panel_samples(spark, tables_dir)
-    samples = samples.where(F.col("y").isNotNull() & (F.col("year") <= TRAIN_END))
-    fc = _forecaster(family="boosted_trees", max_iter=max_iter)
-    vec = fc.vectors(samples).withColumn("_is_val", F.col("year") > EARLY_TRAIN_END)
-    train, val = vec.where(~F.col("_is_val")), vec.where(F.col("_is_val"))
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_label", maxIter=max_iter, maxDepth=4, stepSize=0.1,
-                       seed=42, checkpointInterval=10)
-    model = gbt.fit(train)
-    train_loss = model.evaluateEachIteration(train, "squared")
-    val_loss = model.evaluateEachIteration(val, "squared") if val.limit(1).count() else [None] * len(train_loss)
-    best, best_round, stopped = float("inf"), len(val_loss), len(val_loss)
-    for i, v in enumerate(val_loss):
-        if v is None:
-            break
-        if v < best:
-            best, best_round = v, i + 1
-        elif i + 1 - best_round >= patience:
-            stopped = i + 1
-            break
-    rows = [(i + 1, float(t), None if v is None else float(v), i + 1 == best_round, i + 1 == stopped)
-            for i, (t, v) in enumerate(zip(train_loss, val_loss)) if i + 1 <= stopped]
-    return spark.createDataFrame(rows, "round int, train_loss double, validation_loss double, best boolean, stopped boolean")

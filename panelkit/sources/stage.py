@@ -134,21 +134,31 @@ class StageStore:
         self.written.append(stage)
         return self._committed(path, df.schema)
 
-    def save_model(self, name: str, model) -> None:
-        """Save an MLlib model (or anything with ``save(spark, path)``) under this run, once.
+    def save_model(self, name: str, model) -> str:
+        """Save an MLlib model (or anything with ``save(spark, path)``) under this run, once; returns its folder.
 
-        A restarted run finds the model its earlier attempt saved and keeps it.
+        A restarted run keeps the model its earlier attempt saved whole. What a stopped
+        attempt left lacks the mark that is written last, and is saved anew.
         """
-        path = self.path(name)
-        try:
-            if hasattr(model, "write"):
-                model.write().save(path)
-            else:
-                model.save(self.spark, path)
-        except Exception as exc:
-            if "already exists" not in str(exc).lower():
-                raise
+        done = self._finished(f"{self.path(name)}/attempt-*")
+        if done:
+            return done[0]
+        path = f"{self.path(name)}/attempt-{time.time_ns():020d}"
+        if hasattr(model, "write"):
+            model.write().save(f"{path}/model")
+        else:
+            model.save(self.spark, path)
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(mark, True).close()
         self.written.append(name)
+        return path
+
+    def saved_model(self, name: str, run_id: str | None = None) -> str:
+        """The folder of the newest model saved whole under ``name`` (in run ``run_id``, if given)."""
+        done = self._finished(f"{self.root}/{name}/run={run_id or '*'}/attempt-*")
+        if not done:
+            raise StageMissingError(f"no saved model {name} under {self.root}")
+        return done[-1]
 
     def latest_run(self, stage: str) -> str:
         runs = sorted({m.group(1) for f in self._finished(f"{self.root}/{stage}/run=*/attempt-*") if (m := _RUN_RE.search(f))})
