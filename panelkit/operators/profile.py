@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.moments import pair_moments
 from panelkit.operators.quantiles import exact_quantiles
 from panelkit.spec import quote
 
@@ -128,31 +130,18 @@ def pair_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pairwise-complete correlation of every ordered pair (a before b).
-
-    Each row is unpivoted into one (a, b, x, y) row per pair and a single
-    grouped aggregate computes every pair in parallel with partial
-    aggregation before the shuffle. Rows grow with the square of the column
-    count, which suits panels of tens of measures.
-    """
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(quote(a)).cast("double").alias("x"),
-                 F.col(quote(b)).cast("double").alias("y"))
-        for a, b in pairs])).alias("_kv")).select("_kv.*")
-    x, y = F.col("x"), F.col("y")
-    return stacked.groupBy("a", "b").agg(
-        F.regr_count(y, x).cast("long").alias("n"),
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr"))
+    """Pairwise-complete correlation of every ordered pair (a before b), with the number of rows that know both."""
+    found = pair_moments(df, cols)
+    r = found.correlations()
+    rows = [(a, b, int(found.n[i, j]), None if np.isnan(r[i, j]) else float(r[i, j]))
+            for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, n long, corr double")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> dict[tuple[str, str], float | None]:
-    """Correlations as a small dict keyed by (a, b) in both orders (column-sized, on the driver)."""
-    out: dict[tuple[str, str], float | None] = {}
-    for r in correlation_pairs(df, cols).collect():
-        out[(r["a"], r["b"])] = r["corr"]
-        out[(r["b"], r["a"])] = r["corr"]
-    return out
+    """Correlations as a small dict keyed by (a, b) in both orders."""
+    r = pair_moments(df, cols).correlations()
+    return {(a, b): None if np.isnan(r[i, j]) else float(r[i, j]) for i, a in enumerate(cols) for j, b in enumerate(cols) if i != j}
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], standardise: bool = True, whisker: float = 1.5) -> DataFrame:
@@ -195,7 +184,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
         "_w": (F.col("_max") - F.col("_min")) / bins,
         "_h": F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))})
     j = lv.join(F.broadcast(stats), "column")  # a row per column
-    b = F.least(F.floor((F.col("value") - F.col("_min")) / F.col("_w")), F.lit(bins - 1))
+    edge = lambda i: F.col("_min") + i * F.col("_w")
+    near = F.floor((F.col("value") - F.col("_min")) / F.col("_w"))  # rounding may put a value on an edge one bin off
+    b = F.least(near - (F.col("value") < edge(near)).cast("int") + (F.col("value") >= edge(near + 1)).cast("int"), F.lit(bins - 1))
     norm = F.lit(1.0 / (2.0 * 3.141592653589793) ** 0.5)
     aggs = []
     for i in range(bins):

@@ -17,8 +17,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.session import checkpoint
+from panelkit.operators.moments import pair_moments
 from panelkit.operators.profile import correlation_matrix
+from panelkit.session import checkpoint
 from panelkit.spec import quote
 
 
@@ -105,22 +106,11 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fit_pca(df: DataFrame, cols: Sequence[str], k: int | None = None) -> PCAModel:
-    """Fit on rows complete in ``cols``: one aggregate for means and the sample covariance matrix
+    """Fit on rows complete in ``cols``: one pass for means and the sample covariance matrix
     (column-sized), then an eigen-decomposition on the driver."""
     cols = list(cols)
-    full = complete_rows(df, cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    stacked = full.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(quote(cols[i])).alias("x"),
-                 F.col(quote(cols[j])).alias("y")) for i, j in pairs])).alias("_kv")).select("_kv.*")
-    stats = stacked.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("cov"), F.avg("x").alias("mx"),
-                                          F.count(F.lit(1)).alias("n")).collect()
-    n = len(cols)
-    cov, means = np.zeros((n, n)), np.zeros(n)
-    for r in stats:
-        cov[r["i"], r["j"]] = cov[r["j"], r["i"]] = r["cov"] if r["cov"] is not None else 0.0
-        if r["i"] == r["j"]:
-            means[r["i"]] = r["mx"] if r["mx"] is not None else 0.0
+    found, n = pair_moments(complete_rows(df, cols), cols), len(cols)
+    cov, means = found.products / max(1, found.n[0, 0] - 1), np.diag(found.means)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order].T

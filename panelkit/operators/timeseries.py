@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import safe_div
+from panelkit.session import broadcast_if_small, checkpoint
 from panelkit.spec import PanelSpec, quote
 
 Agg = Callable[[Column], Column]
@@ -87,63 +88,49 @@ def add_features(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(features))
 
 
-def _rank_within(df: DataFrame, value: str, out: str, by: list[str], buckets: int, accuracy: int) -> DataFrame:
-    """Average ascending rank of ``value`` within groups ``by`` (see ``period_average_rank``)."""
-    x = F.col(quote(value))
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = df.where(x.isNotNull()).groupBy(*by).agg(F.percentile_approx(x, probs, accuracy).alias("_splits"))
-    with_b = df.join(splits, on=by, how="left").withColumn(
-        "_bucket", F.coalesce(F.size(F.filter("_splits", lambda s: s < x)), F.lit(0))).drop("_splits")
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(x.asc_nulls_last())
-    ties = Window.partitionBy(*by, "_bucket", quote(value))
-    ranked = with_b.withColumn(
-        "_local", F.rank().over(in_bucket) + (F.count(x).over(ties) - F.lit(1)) / F.lit(2.0))
-    offsets = (
-        with_b.groupBy(*by, "_bucket").agg(F.count(x).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .drop("_n")
-    )
-    return (
-        ranked.join(offsets, on=[*by, "_bucket"], how="left")
-        .withColumn(out, F.when(x.isNotNull(), (F.col("_offset") + F.col("_local")).cast("double")))
-        .drop("_bucket", "_local", "_offset")
-    )
-
-
-def period_average_rank(df: DataFrame, value: str, out: str, period: str = "year",
-                        buckets: int = 128, accuracy: int = 10000) -> DataFrame:
-    """Ascending rank of ``value`` among the rows of the same period; ties share their mean rank.
-
-    NULL values get a NULL rank and do not count. Instead of one window per
-    period (one task holding a whole cross-section), values are cut into
-    ``buckets`` value ranges per period using approximate quantiles; ranks are
-    computed within each (period, range) and shifted by the number of values in
-    lower ranges. Equal values always fall in the same range, so ties stay exact.
+def _value_ranks(rows: DataFrame, by: list[str], buckets: int, accuracy: int) -> DataFrame:
+    """Average ascending rank and count of each distinct value ``_v`` within groups ``by``.
+
+    Equal values are counted before the shuffle, so they are one row here. Running
+    totals are taken within ranges of values, and shifted by the totals of lower ranges.
     """
-    return _rank_within(df, value, out, [period], buckets, accuracy)
+    counts = rows.where("_v is not null").groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    splits = counts.groupBy(*by).agg(F.percentile_approx("_v", [i / buckets for i in range(1, buckets)], accuracy).alias("_splits"))
+    ranged = counts.join(broadcast_if_small(splits), by).withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_v")))).drop("_splits")
+    before = Window.unboundedPreceding, -1
+    offsets = ranged.groupBy(*by, "_bucket").agg(F.sum("_n").alias("_in")).withColumn(
+        "_lower", F.coalesce(F.sum("_in").over(Window.partitionBy(*by).orderBy("_bucket").rowsBetween(*before)), F.lit(0))).drop("_in")
+    smaller = F.coalesce(F.sum("_n").over(Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(*before)), F.lit(0))
+    return ranged.withColumn("_smaller", smaller).join(broadcast_if_small(offsets), [*by, "_bucket"]).select(
+        *by, "_v", "_n", (F.col("_lower") + F.col("_smaller") + (F.col("_n") + 1) / 2).cast("double").alias("_rank"))
 
 
 def period_average_ranks(df: DataFrame, values: Mapping[str, str], keys: list[str], period: str = "year",
                          buckets: int = 128, accuracy: int = 10000) -> DataFrame:
-    """Ranks of several columns within their period in one pass: one row per key, one rank column per entry.
+    """Ascending ranks of several columns among the rows of the same period: one row per key, one rank column per entry.
 
-    The columns are unpivoted into (column, value) rows so a single windowed
-    pass ranks all of them, then pivoted back with one grouped aggregate.
+    Ties share their mean rank. NULL values get a NULL rank and don't count. Ranks
+    belong to distinct values, and rows look theirs up: those of values that make up
+    more than a thousandth of their period, at most a thousand for each, in a broadcast
+    table, the others in a shuffled join. So no task holds a period or a large tie.
     """
+    by = [period, "_col"]
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(o).alias("_col"), F.col(quote(c)).cast("double").alias("_v")) for c, o in values.items()
-    ])).alias("_kv")).select(*keys, "_kv._col", "_kv._v")
-    ranked = _rank_within(long, "_v", "_rank", [period, "_col"], buckets, accuracy)
-    return ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == o, F.col("_rank"))).alias(o)
-                                       for o in values.values()])
+    ])).alias("_kv")).select(*keys, "_kv.*")
+    ranks = checkpoint(_value_ranks(long, by, buckets, accuracy))
+    common = ranks.join(broadcast_if_small(ranks.groupBy(*by).agg((F.sum("_n") / 1000).alias("_many"))), by).where("_n > _many")
+    found = long.join(F.broadcast(common.select(*by, "_v", F.col("_rank").alias("_common"))), [*by, "_v"], "left")
+    rare = found.where("_common is null and _v is not null").drop("_common").join(ranks.drop("_n"), [*by, "_v"])
+    ranked = found.where("_common is not null or _v is null").withColumnRenamed("_common", "_rank").unionByName(rare)
+    return ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == o, F.col("_rank"))).alias(o) for o in values.values()])
 
 
 def period_means(df: DataFrame, values: Mapping[str, str], period: str = "year") -> DataFrame:
     """Attach the cross-entity mean of each value column for the row's period.
 
-    ``values`` maps an input column to its output name. The means are a
-    period-sized aggregate; Spark decides at run time whether to broadcast it.
+    ``values`` maps an input column to its output name. The means have one row for each
+    period, and are broadcast unless there are very many, so rows stay where they are.
     """
     means = df.groupBy(period).agg(*[F.avg(quote(c)).alias(o) for c, o in values.items()])
-    return df.join(means, on=period, how="left")
+    return df.join(broadcast_if_small(means), on=period, how="left")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import reshape
-from panelkit.session import dataset_root, spread
+from panelkit.session import dataset_root, landing_root, spread
 from panelkit.sources import catalog, payloads
-from panelkit.sources.observations import ObservationTable
+from panelkit.sources.observations import observation_table
 from panelkit.sources.stage import StageStore
 from panelkit.sources.tables import read_table
 from panelkit.spec import MEASURES
@@ -341,11 +341,10 @@ DEDUPE_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations\n"
 
 
 def upsert_long_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-observations table after merging the long observations into it."""
-    table = ObservationTable(spark, dataset_root(spark, tables_dir, "current_observations") + "/" +
-                             StageStore(spark, "/").run_id)
-    return table.apply(read_table(spark, tables_dir, "observations")).select(
-        "area_code", "indicator_code", "year", "area_name", "metric", "value", "loaded_at")
+    """The stored table of current observations after merging the long observations into it."""
+    table = observation_table(spark, landing_root(spark, tables_dir, "current_observations", "observations"))
+    table.apply(read_table(spark, tables_dir, "observations"))
+    return table.read()
 
 
 UPSERT_LONG_OBSERVATIONS_SQL = """

@@ -125,7 +125,7 @@ s AS (SELECT col, min(value) AS mn, (max(value) - min(value)) / 20 AS w,
 b AS (SELECT s.col, g.i AS bin, mn + g.i * w AS lo, mn + (g.i + 1) * w AS hi, h
       FROM s, (SELECT generate_series AS i FROM generate_series(0, 19)) g)
 SELECT b.col AS "column", bin::INTEGER AS bin, lo, hi,
-  count(*) FILTER (WHERE least(floor((l.value - s.mn) / s.w), 19) = bin)::BIGINT AS count,
+  count(*) FILTER (WHERE l.value >= lo AND (l.value < hi OR bin = 19))::BIGINT AS count,
   avg(exp(-pow(((lo + hi) / 2 - l.value) / b.h, 2) / 2) / (b.h * sqrt(2 * pi()))) AS density
 FROM b JOIN s ON b.col = s.col JOIN l ON l.col = b.col GROUP BY b.col, bin, lo, hi
 """

@@ -85,3 +85,15 @@ def dataset_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stage folder for one job over one input folder, stable across reruns."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/panelkit/{job}/{tag}"
+
+
+def landing_root(spark: SparkSession, tables_dir: str, job: str, table: str) -> str:
+    """A folder for what ``job`` keeps of a landed table between calls.
+
+    Files that land later are added to what is there. If the table's oldest file is
+    another one, the table was replaced as a whole, and the job starts anew.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}.parquet")
+    files = [f for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path) if f.isFile() and f.getPath().getName()[0] not in "._"]
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default=None)
+    return f"{dataset_root(spark, tables_dir, job)}/{hashlib.sha1(repr(oldest).encode()).hexdigest()[:12]}"

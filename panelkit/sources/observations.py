@@ -1,48 +1,31 @@
-"""A keyed table of current long observations, merged load by load.
+"""The current long observations: one row per area, indicator and year, merged load by load.
 
-Each key (area, indicator, year) keeps the report with the latest
-``loaded_at``; among reports tied on time the larger value wins and NULL or
-NaN lose to any number. The merge is a maximum, so applying loads in any
-grouping gives the same table and re-applying a load changes nothing.
+Each key keeps the report with the latest ``loaded_at``; among reports tied on time the
+larger value wins, and NULL and NaN lose to any number. The merge is a maximum, so loads
+applied in any order and grouping give the same table, and applying one again changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit.operators.reshape import latest_per_key, number_rank
-from panelkit.sources.stage import StageMissingError, StageStore
+from panelkit.sources.keyed import KeyedTable
+from panelkit.sources.tables import OBSERVATIONS_SCHEMA
 
 KEY = ("area_code", "indicator_code", "year")
 CARRIED = ("area_name", "metric", "value", "loaded_at")
 
 
-def merge_latest(current: DataFrame | None, load: DataFrame) -> DataFrame:
-    """The keyed table after applying ``load`` to ``current`` (which may be None)."""
-    rows = load.select(*KEY, *CARRIED)
-    if current is not None:
-        rows = current.select(*KEY, *CARRIED).unionByName(rows)
-    order = [F.col("loaded_at"), number_rank(F.col("value"))]
-    return latest_per_key(rows, list(KEY), order, list(CARRIED))
+def latest_reports(rows: DataFrame) -> DataFrame:
+    """The report that counts for each key."""
+    return latest_per_key(rows.select(*KEY, *CARRIED), list(KEY), [F.col("loaded_at"), number_rank(F.col("value"))], list(CARRIED))
 
 
-class ObservationTable:
-    """A persistent current-observations table; every applied load commits a new version."""
-
-    STAGE = "current_observations"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = StageStore(spark, root)
-        self.spark = spark
-
-    def current(self) -> DataFrame | None:
-        try:
-            return self.store.read(self.STAGE)
-        except StageMissingError:
-            return None
-
-    def apply(self, load: DataFrame) -> DataFrame:
-        merged = merge_latest(self.current(), load)
-        self.store.run_id = StageStore(self.spark, self.store.root).run_id
-        return self.store.write(self.STAGE, merged)
+def observation_table(spark: SparkSession, root: str, parts: int = 64, **views) -> KeyedTable:
+    """The table of current observations at ``root``."""
+    schema = StructType([OBSERVATIONS_SCHEMA[c] for c in (*KEY, *CARRIED)])
+    return KeyedTable(spark, root, schema, KEY, latest_reports, parts, views)

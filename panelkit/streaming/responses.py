@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit.sources import payloads
 from panelkit.sources.tables import RESPONSES_SCHEMA
 
+LONG_SCHEMA = "response_id long, area_code string, indicator_code string, year int, value double"
 LONG_COLUMNS = ("response_id", "area_code", "indicator_code", "year", "value")
 
 
@@ -55,4 +56,4 @@ def run_until_caught_up(spark: SparkSession, source: str, sink: str, checkpoint:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(sink)
+    return spark.read.schema(LONG_SCHEMA).parquet(sink)

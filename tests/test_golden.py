@@ -92,14 +92,14 @@ def test_shock_flags(spark):
 def test_period_rank_ties_and_nulls(spark):
     rows = [(c, 2000, v) for c, v in zip("ABCDE", [10.0, 20.0, 20.0, 30.0, None])]
     df = spark.createDataFrame(rows, "country string, year int, x double")
-    out = ts.period_average_rank(df, "x", "r", buckets=2)
+    out = ts.period_average_ranks(df, {"x": "r"}, ["country", "year"], buckets=2)
     approx(col(out, "r"), [1, 2.5, 2.5, 4, _])
 
 
 def test_period_rank_many_buckets_matches_plain_rank(spark):
     rows = [(f"c{i:03d}", 2000 + i % 3, float((i * 37) % 11)) for i in range(300)]
     df = spark.createDataFrame(rows, "country string, year int, x double")
-    got = {(r.country, r.year): r.r for r in ts.period_average_rank(df, "x", "r", buckets=16).collect()}
+    got = {(r.country, r.year): r.r for r in ts.period_average_ranks(df, {"x": "r"}, ["country", "year"], buckets=16).collect()}
     for (c, y), r in got.items():
         v = next(x for cc, yy, x in rows if cc == c and yy == y)
         same = [x for cc, yy, x in rows if yy == y]

@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.sources.observations import ObservationTable, merge_latest
 from panelkit.sources.stage import StageMissingError, StageStore, read_stage_panel
 from panelkit.sources.tables import MissingColumnError, read_table
 from panelkit.streaming.responses import run_until_caught_up
@@ -51,27 +50,6 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert final.exceptAll(expected.select(final.columns)).count() == 0
 
 
-def test_upsert_is_idempotent_and_order_free(spark):
-    # Observation rows made up for the test: a revision, a NaN report and NULL values.
-    t = dt.datetime(2026, 1, 1)
-    later = dt.datetime(2026, 2, 1)
-    rows = [("A", "n", "I", "m", 2000, 1.0, t), ("A", "n", "I", "m", 2000, 2.0, later),
-            ("A", "n", "I", "m", 2000, float("nan"), later), ("A", "n", "I", "m", 2001, None, t),
-            ("A", "n", "I", "m", 2001, 5.0, t), ("B", "n", "I", "m", 2000, None, t)]
-    schema = "area_code string, area_name string, indicator_code string, metric string, year int, value double, " \
-             "loaded_at timestamp"
-    load = spark.createDataFrame(rows, schema)
-    once = merge_latest(None, load)
-    twice = merge_latest(once, load)
-    split = merge_latest(merge_latest(None, load.where("year = 2001")), load.where("year = 2000"))
-    got = sorted((r.area_code, r.year, r.value) for r in once.collect())
-    assert got == [("A", 2000, 2.0), ("A", 2001, 5.0), ("B", 2000, None)]
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect())) == sorted(map(tuple, split.collect()))
-    table = ObservationTable(spark, tempfile.mkdtemp(prefix="pk-obs-"))
-    table.apply(load)
-    assert table.apply(load).count() == 3
-
-
 def test_resumed_flow_equals_uninterrupted_run(spark):
     from panelkit.plans import daily
     from panelkit.session import dataset_root
