@@ -7,7 +7,8 @@ partition-sized prefix sum gives every partition its starting offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import checkpoint
@@ -58,3 +59,34 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str = "offs
     return (ordered.join(F.broadcast(part_off.select("_part", "_poff")), "_part")
             .withColumn(out, F.col("_poff") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_part", "_poff"))
+
+
+class EntityDummies:
+    """One dummy for each training entity but the first in sorted order, as a sparse vector that models can read.
+
+    The first entity, and any that training didn't have, have zeros only.
+    """
+
+    def __init__(self, entity: str, ids: DataFrame, count: int):
+        self.entity, self.ids, self.count = entity, ids, count
+
+    @classmethod
+    def fit(cls, train: DataFrame, entity: str) -> EntityDummies:
+        ids = dense_index(train, entity, "_id")
+        return cls(entity, ids, ids.count())
+
+    def transform(self, df: DataFrame, out: str = "dummies") -> DataFrame:
+        """``df`` with the vector column ``out``, whose position i stands for the entity with id i + 1."""
+        size = max(self.count, 1)
+        # MLlib drops the last category, so the first entity and the unknown ones take its place.
+        place = F.when(F.col("_id") >= 1, F.col("_id") - 1).otherwise(size - 1).cast("double")
+        encoder = OneHotEncoder(inputCol="_place", outputCol=out).fit(df.sparkSession.createDataFrame([(float(size - 1),)], "_place double"))
+        return encoder.transform(df.join(self.ids, self.entity, "left").withColumn("_place", place)).select(*map(quote, df.columns), out)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.ids.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> EntityDummies:
+        ids = spark.read.parquet(path)
+        return cls(next(c for c in ids.columns if c != "_id"), ids, ids.count())

@@ -94,14 +94,14 @@ def _value_ranks(rows: DataFrame, by: list[str], buckets: int, accuracy: int) ->
     Equal values are counted before the shuffle, so they are one row here. Running
     totals are taken within ranges of values, and shifted by the totals of lower ranges.
     """
-    counts = rows.where("_v is not null").groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = checkpoint(rows.where("_v is not null").groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
     splits = counts.groupBy(*by).agg(F.percentile_approx("_v", [i / buckets for i in range(1, buckets)], accuracy).alias("_splits"))
-    ranged = counts.join(broadcast_if_small(splits), by).withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_v")))).drop("_splits")
+    ranged = counts.join(splits, by).withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_v")))).drop("_splits")
     before = Window.unboundedPreceding, -1
     offsets = ranged.groupBy(*by, "_bucket").agg(F.sum("_n").alias("_in")).withColumn(
         "_lower", F.coalesce(F.sum("_in").over(Window.partitionBy(*by).orderBy("_bucket").rowsBetween(*before)), F.lit(0))).drop("_in")
     smaller = F.coalesce(F.sum("_n").over(Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(*before)), F.lit(0))
-    return ranged.withColumn("_smaller", smaller).join(broadcast_if_small(offsets), [*by, "_bucket"]).select(
+    return ranged.withColumn("_smaller", smaller).join(offsets, [*by, "_bucket"]).select(
         *by, "_v", "_n", (F.col("_lower") + F.col("_smaller") + (F.col("_n") + 1) / 2).cast("double").alias("_rank"))
 
 
@@ -119,7 +119,7 @@ def period_average_ranks(df: DataFrame, values: Mapping[str, str], keys: list[st
         F.struct(F.lit(o).alias("_col"), F.col(quote(c)).cast("double").alias("_v")) for c, o in values.items()
     ])).alias("_kv")).select(*keys, "_kv.*")
     ranks = checkpoint(_value_ranks(long, by, buckets, accuracy))
-    common = ranks.join(broadcast_if_small(ranks.groupBy(*by).agg((F.sum("_n") / 1000).alias("_many"))), by).where("_n > _many")
+    common = ranks.join(ranks.groupBy(*by).agg((F.sum("_n") / 1000).alias("_many")), by).where("_n > greatest(_many, 1)")
     found = long.join(F.broadcast(common.select(*by, "_v", F.col("_rank").alias("_common"))), [*by, "_v"], "left")
     rare = found.where("_common is null and _v is not null").drop("_common").join(ranks.drop("_n"), [*by, "_v"])
     ranked = found.where("_common is not null or _v is null").withColumnRenamed("_common", "_rank").unionByName(rare)

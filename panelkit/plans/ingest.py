@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import reshape
@@ -14,7 +14,7 @@ from panelkit.sources import catalog, payloads
 from panelkit.sources.observations import observation_table
 from panelkit.sources.stage import StageStore
 from panelkit.sources.tables import read_table
-from panelkit.spec import MEASURES
+from panelkit.spec import MEASURES, metric_column_name
 
 log = logging.getLogger(__name__)
 
@@ -275,6 +275,45 @@ FROM x LEFT JOIN areas a ON a.area_code = x.request_area WHERE rk = 1
 """
 
 
+SIDE_YEARS = (2000, 2024)
+SIDE_MEASURES = ("public_debt", "current_account", "policy_rate", "exchange_rate_index", "fiscal_balance")
+
+
+def ingest_side_panel(spark: SparkSession, tables_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Scheduled side ingest: nested-map responses of all side indicators to one wide yearly panel, committed as a stage.
+
+    While the long rows are written, the same pass counts for each indicator the
+    responses without data and the entries inside payloads that give no row; the counts
+    are stored as ``side_skipped``.
+    """
+    store = store or StageStore(spark, dataset_root(spark, tables_dir, "side_ingest"))
+    names = {c: metric_column_name(m) for c, m in catalog.catalog_metrics(read_table(spark, tables_dir, "indicators"), ("side",), exclude=())}
+    exploded = payloads.explode_map(spread(read_table(spark, tables_dir, "map_responses").where(F.col("indicator_code").isin(list(names)))))
+    ok = F.col("outcome") == payloads.OK
+    unusable = ok & F.col("Country").isNotNull() & ~F.coalesce(F.col("Value").isNotNull() & F.col("Year").between(*SIDE_YEARS), F.lit(False))
+    skipped, codes = Observation(), sorted(names)
+    if codes:
+        exploded = exploded.observe(skipped, *[
+            F.count_if((F.col("indicator_code") == c) & test).alias(f"{kind}{i}") for i, c in enumerate(codes) for kind, test in (("responses", ~ok), ("entries", unusable))])
+    long = store.write("side_long", payloads.map_rows(exploded, *SIDE_YEARS))
+    if codes:
+        counts = skipped.get
+        rows = [(c, counts[f"responses{i}"], counts[f"entries{i}"]) for i, c in enumerate(codes)]
+        store.write("side_skipped", spark.createDataFrame(rows, "indicator_code string, responses long, entries long"))
+        for code, responses, entries in rows:
+            log.info("side indicator %s: skipped %d responses and %d entries", code, responses, entries)
+    measure = lambda name: F.avg(F.when(F.col("Metric").isin([c for c, own in names.items() if own == name]), F.col("Value"))).alias(name)
+    wide = long.groupBy(F.col("Country").alias("country"), F.col("Year").alias("year")).agg(*map(measure, SIDE_MEASURES))
+    return store.write("side_indicators", wide)
+
+
+INGEST_SIDE_PANEL_SQL = "WITH parsed AS (" + PARSE_NESTED_MAP_SQL + ") SELECT Country AS country, Year AS year, " + ", ".join(
+    f"avg(Value) FILTER (WHERE lower(replace(metric_name, ' ', '_')) = '{c}') AS {c}" for c in SIDE_MEASURES) + """
+FROM parsed JOIN (SELECT indicator_code, metric AS metric_name FROM indicators WHERE source = 'side' AND fetched) i ON i.indicator_code = parsed.Metric
+GROUP BY Country, Year
+"""
+
+
 def resolve_area_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name of every requested area code, falling back to the code."""
     codes = _responses(spark, tables_dir).where(F.col("request_area") != payloads.BULK_AREA).select(

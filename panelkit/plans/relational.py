@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import encode
-from panelkit.plans.common import CLEAN_PANEL_SQL, TRAIN_END, panel, rates
+from panelkit.plans.common import CLEAN_PANEL_SQL, TRAIN_END, panel, rates, split_label
+from panelkit.session import dataset_root
+from panelkit.sources.stage import StageStore
 from panelkit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -122,22 +124,10 @@ FROM (SELECT DISTINCT country FROM panel) a LEFT JOIN ids ON a.country = ids.cou
 """
 
 
-def one_hot_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sparse one-hot coordinates of each panel row's area.
-
-    Dummies cover every train area except the first in sorted order; a row sets
-    at most one of them (``dummy_index``, 0-based among ``num_dummies``). The
-    first area and areas unseen in train set none, which is the zero-filled
-    alignment of test rows to train's columns. The coordinate form keeps the
-    table narrow however many areas there are.
-    """
+def one_hot_entities(spark: SparkSession, tables_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Each panel row with the dummies of its area as a sparse vector; the encoder is fitted on train years and saved."""
+    store = store or StageStore(spark, dataset_root(spark, tables_dir, "area_dummies"))
     p = panel(spark, tables_dir, cluster=False).select("country", "year")
-    ids = encode.encode_entities(p, "country", F.col("year") <= TRAIN_END, "country_id", "num_countries")
-    rows = p.join(ids, "country", "left")
-    idx = F.when(F.col("country_id") >= 1, F.col("country_id") - 1)
-    return rows.select(
-        "country", "year",
-        F.when(F.col("year") <= TRAIN_END, "train").otherwise("test").alias("split"),
-        F.when(idx.isNotNull(), F.concat(F.lit("country_"), F.col("country"))).alias("dummy"),
-        idx.cast("int").alias("dummy_index"),
-        (F.col("num_countries") - 1).cast("int").alias("num_dummies"))
+    dummies = encode.EntityDummies.fit(p.where(F.col("year") <= TRAIN_END), "country")
+    store.save_model("area_dummies", dummies)
+    return dummies.transform(p.withColumn("split", split_label("year")), "area_dummies")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         return v
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:

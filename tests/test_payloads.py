@@ -8,8 +8,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelkit.plans import ingest
 from panelkit.sources import catalog, payloads
-from panelkit.sources.tables import MAP_RESPONSES_SCHEMA, RESPONSES_SCHEMA
+from panelkit.sources.stage import StageStore
+from panelkit.sources.tables import INDICATORS_SCHEMA, MAP_RESPONSES_SCHEMA, RESPONSES_SCHEMA
 
 T0 = dt.datetime(2026, 1, 1)
 META = '{"page":1,"pages":1,"per_page":100,"total":3}'
@@ -91,3 +93,35 @@ def test_items_that_are_no_records_lose_only_themselves(spark):
     df = spark.createDataFrame([(1, "AR1", "I", None, 200, body)],
                                "response_id long, request_area string, indicator_code string, fetched_at timestamp, status int, body string")
     assert sorted((r.year, r.value) for r in payloads.parse_indicator_records(df).collect()) == [(2001, 1.5), (2003, 2.5)]
+
+
+def test_only_whole_json_bodies_with_a_list_count(spark):
+    good = f"[{META},[{rec(2020, 1)}]]"
+    as_text = f'[{META},"[{{}}]"]'
+    bodies = [good, f" {good} \n", good + "x", good + "]", good + ", 5", f"{good}{good}", as_text, f'{{"1":[{rec(2020, 1)}]}}', f"[{META}]", "[1,[]]"]
+    df = responses(spark, [("AR1", "X", 200, b) for b in bodies])
+    outcome = {r.response_id: r.outcome for r in payloads.explode_with_outcome(df).collect()}
+    assert [outcome[i] for i in range(len(bodies))] == ["ok", "ok", *["no_data"] * 7, "ok"]
+    assert sorted(r.response_id for r in payloads.parse_indicator_records(df).collect()) == [0, 1]
+
+
+def test_only_whole_json_bodies_with_an_object_named_data_count(spark):
+    good = '{"data": {"Alpha": {"2020": 1}}}'
+    bodies = [good, good + "x", good + ", 1", '{"data": "{}"}', '{"data": [1]}', f"[{good}]", '{"data": {}}']
+    df = spark.createDataFrame([(i, "M", T0, 200, b) for i, b in enumerate(bodies)], MAP_RESPONSES_SCHEMA)
+    outcome = {r.response_id: r.outcome for r in payloads.explode_map(df).collect()}
+    assert [outcome[i] for i in range(len(bodies))] == ["ok", *["no_data"] * 5, "ok"]
+    assert [r.response_id for r in payloads.parse_nested_map(df).collect()] == [0]
+
+
+def test_side_ingest_counts_what_it_skips(spark, tmp_path):
+    bodies = [(200, '{"data": {"Alpha": {"2020": 1, "2021": "n/a", "1999": 2}, "Beta": null, "Gamma": 4}}'), (200, '{"data": {"Alpha": {"2020": "3"}}}'),
+              (500, "<html>"), (200, ""), (200, "[]"), (200, '{"data": {}}')]
+    spark.createDataFrame([(i, "M", T0, s, b) for i, (s, b) in enumerate(bodies)], MAP_RESPONSES_SCHEMA).write.parquet(str(tmp_path / "map_responses.parquet"))
+    spark.createDataFrame([("M", "Policy Rate", "side", "none", "percent", True), ("N", "Public Debt", "side", "none", "percent", True)],
+                          INDICATORS_SCHEMA).write.parquet(str(tmp_path / "indicators.parquet"))
+    store = StageStore(spark, str(tmp_path / "stages"))
+    rows = ingest.ingest_side_panel(spark, str(tmp_path), store).collect()
+    assert [(r.country, r.year, r.policy_rate, r.public_debt) for r in rows] == [("Alpha", 2020, 2.0, None)]
+    assert sorted(map(tuple, store.read("side_skipped").collect())) == [("M", 3, 4), ("N", 0, 0)]
+    assert store.read("side_long").count() == 2

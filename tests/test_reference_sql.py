@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelkit.plans import cleaning, daily, features, ingest, modeling, profiling, relational, streams
+from panelkit.plans import cleaning, daily, features, ingest, modeling, profiling, relational, reports, streams
 from tests.oracle import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -28,7 +28,11 @@ CASES = [
     (ingest, n) for n in (
         "parse_indicator_records", "parse_bulk_records", "parse_nested_map", "ingest_audit", "side_ingest_audit",
         "select_indicators", "resolve_area_names", "stack_long_sources", "dedupe_observations",
-        "upsert_long_observations", "ingest_main_indicators", "ingest_exchange_rates", "align_bulk_indicators")
+        "upsert_long_observations", "ingest_main_indicators", "ingest_exchange_rates", "align_bulk_indicators", "ingest_side_panel")
+] + [
+    (reports, n) for n in ("refetch_list", "panel_vintages", "regional_overview")
+] + [
+    (streams, "live_indicator_board")
 ] + [
     (modeling, n) for n in (
         "standard_scale", "robust_scale", "variance_filter", "correlation_filter", "make_sequences_next_step",
