@@ -9,11 +9,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from panelkit.llm.words import Block, blocks, mix
 
 #: Bits of an address in the table of pieces.
 TABLE_BITS = 20
+#: Text whose lattices are held at a time; they take some hundred times as much memory.
+BLOCK_BYTES = 1 << 19
 _STARTS = np.zeros(256, bool)
 _STARTS[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -178,7 +181,7 @@ def sample(block: Block, seeds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.
     return drawn[order], np.searchsorted(owners[order], rows)
 
 
-def encode(docs: DataFrame, model: bytes, sharpness: float = 1.0) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, sharpness: float = 1.0, proof: str | None = None) -> DataFrame:
     """``docs`` with ``pieces``, one sampled segmentation of each text.
 
     ``model`` holds the bytes of a SentencePiece model with byte pieces. Each text is
@@ -187,6 +190,7 @@ def encode(docs: DataFrame, model: bytes, sharpness: float = 1.0) -> DataFrame:
     cross the start of a word. The draw is seeded by doc_id, so it is the same in
     every run. No character is normalised: spaces are the vocabulary's word marks,
     and what it lacks goes to byte pieces. Null and empty texts have no pieces.
+    ``proof`` names a further column: whether the pieces spell the text again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -194,15 +198,24 @@ def encode(docs: DataFrame, model: bytes, sharpness: float = 1.0) -> DataFrame:
         vocabulary = Vocabulary.of(shared.value, sharpness)
         for batch in batches:
             seeds = batch["_seed"].to_numpy(zero_copy_only=False).view(np.uint64)
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK_BYTES):
                 n = len(block.bounds) - 1
                 ids, rows = sample(block, seeds[block.first:block.first + n], vocabulary)
                 part = batch.slice(block.first, n).drop_columns(["_seed"])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32()))],
-                                                 [*part.schema.names, "pieces"])
+                made = {"pieces": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32()))}
+                if proof:
+                    made[proof] = pa.array(_spells(block, ids, rows, vocabulary))
+                yield pa.RecordBatch.from_arrays([*part.columns, *made.values()], [*part.schema.names, *made])
 
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("pieces").schema)
-    return docs.drop("pieces").withColumn("_seed", F.xxhash64("doc_id")).mapInArrow(run, names + ", pieces array<int>")
+    own = docs.drop("pieces", *([proof] if proof else []))
+    schema = StructType([*own.schema, *StructType.fromDDL("pieces array<int>"), *([StructField(proof, BooleanType())] if proof else [])])
+    return own.withColumn("_seed", F.xxhash64("doc_id")).mapInArrow(run, schema)
+
+
+def _spells(block: Block, ids: np.ndarray, rows: np.ndarray, vocabulary: Vocabulary) -> list[bool]:
+    """Whether the pieces of each row of a block spell its bytes."""
+    spell, data = vocabulary.spelling.__getitem__, block.data.tobytes()
+    return [b"".join(map(spell, ids[a:b].tolist())) == data[c:d] for a, b, c, d in zip(rows[:-1], rows[1:], block.bounds[:-1], block.bounds[1:], strict=True)]
 
 
 def _lists(column: pa.ListArray) -> Iterator[list[int]]:
@@ -222,5 +235,5 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             texts = [b"".join(map(spell, x)).decode() for x in _lists(batch["pieces"])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.drop("decoded").schema)
-    return encoded.drop("decoded").mapInArrow(run, names + ", decoded string")
+    own = encoded.drop("decoded")
+    return own.mapInArrow(run, StructType([*own.schema, StructField("decoded", StringType())]))
