@@ -14,7 +14,8 @@ from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_dedup import near_duplicates
 from panelkit.llm.passages import remove_repeated_passages
 from panelkit.llm.periodic import collapse_repeats
-from panelkit.llm.pieces import decode, encode
+from panelkit.llm.pieces import encode
+from panelkit.llm.scratch import Scratch
 from panelkit.llm.secret_scan import scan_secrets
 from panelkit.llm.toxicity import fit_toxicity, score_toxicity
 from panelkit.llm.whitening import whiten
@@ -45,10 +46,16 @@ def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(documents(spark, tables_dir))
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts with the toxicity label of their doc_id, without the held-out documents."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, most: int = 100_000) -> DataFrame:
+    """Texts with the toxicity label of their doc_id, without the held-out documents.
+
+    Of the labels about ``most`` at most are used, chosen by a hash of doc_id. So few are
+    broadcast, and the texts that have them are stored once for all passes over them.
+    """
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic").where("toxic is not null").where(~held_out())
+    share = min(1.0, most / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["doc_id"])
+    return Scratch(spark, "labelled").keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +113,5 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the document's text."""
-    model = piece_model()
-    encoded = encode(documents(spark, tables_dir).select("doc_id", "text"), model)
-    return decode(encoded, model).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                                         F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("lossless"))
+    return encode(documents(spark, tables_dir).select("doc_id", "text"), piece_model(), proof="lossless").select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")

@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit.llm.words import Block, blocks
+from panelkit.spec import quote
 
 #: A word is known by its first bytes, then by more of them, last as a whole.
 PREFIXES = (4, 6, 8, 10, 64)
@@ -182,9 +184,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return seen.select("doc_id", _chance(model).alias("score"), (_chance(model) >= threshold).cast("int").alias("predicted"), "passages")
 
 
-def flag_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """``docs`` with ``predicted``, 1 for toxic documents; its other columns stay as they are."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    schema = f"row {docs.select(row).schema['row'].dataType.simpleString()}, {SEARCHED}"
-    seen = docs.select(row, "text").mapInArrow(_search(model), schema)
-    return seen.select("row.*", (_chance(model) >= threshold).cast("int").alias("predicted"))
+def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose chance of being toxic is below ``threshold``."""
+    row = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"), "text")
+    seen = row.mapInArrow(_search(model), StructType([row.schema["row"], *StructType.fromDDL(SEARCHED)]))
+    return seen.where(_chance(model) < threshold).select("row.*")
