@@ -61,3 +61,17 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3, blocks:
     a, b = side(queries, "query").alias("a"), side(index, "match").alias("b")
     return a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key"))
                   & (F.bit_count(differ) <= radius) & (first == F.col("a.table"))).select("query", "match")
+
+
+def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
+    """For each row of ``queries`` (doc_id, bits) how many others in ``prints`` (bits, one for each document) are near, and their fingerprints.
+
+    ``queries`` are documents of ``prints``. Fingerprints are listed once each, so a large
+    group of copies doesn't grow with its square.
+    """
+    counts = prints.groupBy(F.col("bits").alias("match")).agg(F.count("*").alias("n"))
+    # A document finds itself; its own fingerprint is listed only if others have it too.
+    near = within_radius(queries, prints, radius).join(counts, "match").groupBy("query").agg(
+        (F.sum("n") - 1).alias("n_near"),
+        F.sort_array(F.collect_list(F.when((F.col("query") != F.col("match")) | (F.col("n") > 1), as_hex("match")))).alias("near_fingerprints"))
+    return queries.join(near, F.col("bits") == F.col("query")).select("doc_id", "n_near", "near_fingerprints")
