@@ -18,20 +18,26 @@ from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_dedup import near_duplicates
 from panelkit.llm.pieces import encode
 from panelkit.llm.scratch import Scratch
-from panelkit.llm.toxicity import fit_toxicity, flag_toxic
+from panelkit.llm.toxicity import drop_toxic_documents, fit_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject; those without text stay."""
-    return flag_toxic(docs, fit_toxicity(labelled_documents(spark, docs, sf_dir))).where("predicted = 0").select(*docs.columns)
+    return drop_toxic_documents(docs, fit_toxicity(labelled_documents(spark, docs, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, the one with the smallest doc_id; of rows that repeat it, one."""
-    stay = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    marked = docs.withColumn("_digest", text_digest())
-    return marked.join(stay, marked["doc_id"].eqNullSafe(stay["_id"]) & (marked["_digest"] == stay["_digest"]), "left_semi").dropDuplicates(
-        ["doc_id", "_digest"]).select(*docs.columns)
+    """One document of each text, the one with the smallest doc_id; of rows that repeat it, one.
+
+    Which rows stay is settled on ids and digests alone, and texts move once. Only where
+    an id repeats with its text do rows have to be compared again.
+    """
+    found = Scratch(spark, "copies").keep(exact_duplicates(docs).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), "kept"))
+    marked = docs.withColumn("_row_digest", text_digest())
+    stay = marked.join(found.where("kept"), marked["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_row_digest") == F.col("_digest")), "left_semi")
+    if not found.groupBy("_id", "_digest").count().where("count > 1").isEmpty():
+        stay = stay.dropDuplicates(["doc_id", "_row_digest"])
+    return stay.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
