@@ -16,7 +16,7 @@ from panelkit.llm.words import Block, blocks, mix
 #: Bits of an address in the table of pieces.
 TABLE_BITS = 20
 #: Text whose lattices are held at a time; they take some hundred times as much memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 3 << 19
 _STARTS = np.zeros(256, bool)
 _STARTS[[0x20, *range(0x09, 0x0E)]] = True
 
