@@ -106,12 +106,14 @@ class KeyedTable:
         columns = self.schema.names
         new = checkpoint(self.merge(load.select(*columns)).select(*columns).withColumn("_part", self.part()))
         touched = [r[0] for r in new.select("_part").distinct().collect()]  # a row for each part at most
-        current = self.read(ROWS, before, touched)
-        merged = checkpoint(self.merge(current.unionByName(new.drop("_part"))).select(*columns))
-        same = F.xxhash64(*columns)
-        changed = merged.select(*self.keys, same.alias("_new")).join(
-            current.select(*self.keys, same.alias("_old")), self.keys, "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
-        parts = sorted(r[0] for r in changed.select(self.part()).distinct().collect())
+        merged, parts = new.drop("_part"), sorted(touched)
+        if before.folders.get(ROWS, {}).keys() & set(map(str, touched)):
+            current = self.read(ROWS, before, touched)
+            merged = checkpoint(self.merge(current.unionByName(merged)).select(*columns))
+            same = F.xxhash64(*columns)
+            changed = merged.select(*self.keys, same.alias("_new")).join(
+                current.select(*self.keys, same.alias("_old")), self.keys, "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+            parts = sorted(r[0] for r in changed.select(self.part()).distinct().collect())
         after = Commit(before.number + 1, {view: dict(f) for view, f in before.folders.items()},
                        before.loads | ({source: number} if source is not None else {}))
         if parts:
