@@ -28,9 +28,9 @@ def token_count() -> Column:
     return F.when(text == "", 0).otherwise(1 + _count(text, " ") + _count(text, "\n")).cast("double")
 
 
-def _subject_words(text: Column) -> Column:
-    """The words of a text that may name a subject: four letters or more, in lower case."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: F.length(w) >= 4)
+def _words(text: Column) -> Column:
+    """What stands between spaces, in lower case; with a mark attached, a word is another one."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
 
 
 def topic_words(docs: DataFrame, topics: int = 100, widest: float = 0.05, fewest: int = 20) -> list[str]:
@@ -39,11 +39,12 @@ def topic_words(docs: DataFrame, topics: int = 100, widest: float = 0.05, fewest
     A word that most texts of a language have says nothing of their subject, and a rare
     one groups few. So the words are those found in the largest share of a
     language's documents that is no more than ``widest``, and in ``fewest`` documents
-    at least. Words over ``widest`` in any language are left out. All documents count.
+    at least. Words over ``widest`` in any language and those under four letters are
+    left out. All documents count.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NONE)).alias("lang")
     sizes = docs.groupBy(lang).agg(F.count("*").alias("all"))
-    counts = docs.select(lang, F.explode(F.array_distinct(_subject_words(F.col("text")))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counts = docs.select(lang, F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where(F.length("word") >= 4).groupBy("lang", "word").agg(F.count("*").alias("n"))
     shares = counts.where(F.col("n") >= fewest).join(sizes, "lang").groupBy("word").agg(F.max(F.col("n") / F.col("all")).alias("share"))
     return [r.word for r in shares.where(F.col("share") <= widest).orderBy(F.desc("share"), "word").limit(topics).collect()]
 
@@ -52,9 +53,10 @@ def topic_of(text: Column, words: list[str]) -> Column:
     """The one of ``words`` that a text uses most (ties: the last by name); null if it has none."""
     if not words:
         return F.lit(None).cast("string")
-    used = F.filter(_subject_words(text), lambda w: w.isin(words))
-    uses = F.transform(F.array_distinct(used), lambda w: F.struct((F.size(used) - F.size(F.array_remove(used, w))).alias("n"), w.alias("word")))
-    return F.array_max(uses)["word"]
+    used = F.array(F.filter(_words(text), lambda w: w.isin(words)))  # bound by the lambda below, so texts are split once
+    uses = F.transform(used, lambda u: F.array_max(F.transform(
+        F.array_distinct(u), lambda w: F.struct((F.size(u) - F.size(F.array_remove(u, w))).alias("n"), w.alias("word")))))
+    return F.get(uses, F.lit(0))["word"]
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, sweeps: int = 100, tolerance: float = 1e-3) -> tuple[DataFrame, float]:
@@ -63,12 +65,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, swee
     ``targets`` has for each attribute a table (attribute, share); shares add up to
     1. In turn, the weights of all cells with the same value of an attribute are
     scaled so that they reach its share, until a sweep finds no marginal off by more
-    than ``tolerance`` or ``sweeps`` are over. Returns ``cells`` with ``weight``, and by how
-    much the last sweep found a marginal off: targets that no weights can reach
-    together leave an error. There is a row for each combination of values, so sums
+    than ``tolerance``, a sweep gains less than a hundredth, or ``sweeps`` are over. Returns
+    ``cells`` with ``weight``, and by how much the last sweep found a marginal off:
+    targets that no weights can reach together leave an error. There is a row for each combination of values, so sums
     come from windows without a join.
     """
-    fitted, off = cells.withColumn("weight", F.col("tokens")), 0.0
+    fitted, off = cells.withColumn("weight", F.col("tokens")), float("inf")
     for name, share in targets.items():
         fitted = fitted.join(share.withColumnRenamed("share", f"share_{name}"), name)
     for _ in range(sweeps):
@@ -79,8 +81,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, swee
                 "off": F.greatest("off", F.abs(F.col("now") - F.col(f"share_{name}"))),
                 "weight": F.when(F.col("now") > 0, F.col("weight") * F.col(f"share_{name}") / F.col("now")).otherwise(0.0)}).drop("now")
         fitted = scratch.keep(fitted)
-        off = fitted.agg(F.max("off")).first()[0] or 0.0
-        if off <= tolerance:
+        before, off = off, fitted.agg(F.max("off")).first()[0] or 0.0
+        if off <= tolerance or off > 0.99 * before:
             break
     return fitted.select(*cells.columns, "weight"), off
 
@@ -147,6 +149,7 @@ def expected_copies(docs: DataFrame, flatten: float = 0.9, size: float = 1.0,
     found = topic_of(F.col("text"), topic_words(docs)) if topic is None else docs[topic]
     rated = docs.select(F.struct("*").alias("row"), value(F.col("source")).alias("source"), value(F.col("lang")).alias("lang"),
                         value(found).alias("topic"), token_count().alias("tokens"))
+    rated = scratch.keep(rated)  # so topics are looked up once
     cells = scratch.keep(rated.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     shares = {name: scratch.keep(target_shares(cells, name, flatten, (targets or {}).get(name))) for name in ATTRIBUTES}
     fitted, off = rake(cells, shares, scratch)
