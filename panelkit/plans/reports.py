@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import finite_or_null
-from panelkit.operators.reshape import latest_per_key, number_rank
+from panelkit.operators.reshape import latest_per_key
 from panelkit.plans.common import CLEAN_PANEL_SQL, panel
 from panelkit.plans.ingest import MAIN_YEARS
 from panelkit.session import dataset_root
 from panelkit.sources import payloads
-from panelkit.sources.observations import CARRIED, KEY
+from panelkit.sources.observations import KEY
 from panelkit.sources.stage import StageStore
 from panelkit.sources.tables import read_table
 from panelkit.spec import metric_column_name
@@ -57,6 +57,8 @@ WHERE NOT p.is_aggregate AND i.source = 'main' AND i.fetched AND NOT coalesce(fo
 """
 
 VINTAGE_YEAR = 2026
+#: Observations for each partition in which their months are laid out.
+VINTAGE_ROWS = 500_000
 # Metrics of the wide panel as they are written in observations; each is a column in lower case with underscores.
 VINTAGE_METRICS = (
     "GDP", "Population", "GDP Growth", "GDP per Capita", "Inflation Rate", "Unemployment Rate", "Foreign Direct Investment", "Exports",
@@ -69,17 +71,21 @@ def panel_vintages(spark: SparkSession, tables_dir: str, store: StageStore | Non
 
     Each report counts from the month in which it was loaded until a later one replaces
     it. The latest of a month is found first, so a key that is reported again and again
-    is small before the months are laid out.
+    is small before the months are laid out. A value then counts in up to twelve months,
+    so there are as many partitions as the number of observations asks for.
     """
     store = store or StageStore(spark, dataset_root(spark, tables_dir, "vintages"))
     ends = [dt.date(VINTAGE_YEAR, m, calendar.monthrange(VINTAGE_YEAR, m)[1]) for m in range(1, 13)]
     closed = [calendar.timegm((d + dt.timedelta(days=1)).timetuple()) for d in ends]  # the first second (UTC) after each month
-    rows = read_table(spark, tables_dir, "observations").where(F.col("year").between(*MAIN_YEARS) & (F.unix_seconds("loaded_at") < closed[-1]))
+    observations = read_table(spark, tables_dir, "observations")
+    parts = max(spark.sparkContext.defaultParallelism, observations.count() // VINTAGE_ROWS)
+    rows = observations.where(F.col("year").between(*MAIN_YEARS) & (F.unix_seconds("loaded_at") < closed[-1]))
     month = sum((F.unix_seconds("loaded_at") >= second).cast("int") for second in closed[:-1])
-    monthly = latest_per_key(rows.withColumn("month", month), [*KEY, "month"], [F.col("loaded_at"), number_rank(F.col("value"))], CARRIED)
+    known = F.when(~F.isnan("value"), F.col("value"))  # NULL, which is less than any number
+    monthly = latest_per_key(rows.withColumns({"month": month, "value": known}), [*KEY, "month"], [F.col("loaded_at"), F.col("value"), F.col("area_name")], ["metric", "value"])
     following = F.lead("month", 1, len(ends)).over(Window.partitionBy("area_code", "year", "indicator_code").orderBy("month"))
     # All later steps group by area and year, which one exchange serves.
-    valid = monthly.repartition("area_code", "year").withColumn("until", following).where(finite_or_null("value").isNotNull())
+    valid = monthly.repartition(parts, "area_code", "year").withColumn("until", following).where(finite_or_null("value").isNotNull())
     shown = valid.select("area_code", "year", "metric", "value", F.explode(F.sequence("month", F.col("until") - 1)).alias("month"))
     measures = [F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(metric_column_name(m)) for m in VINTAGE_METRICS]
     wide = shown.where(F.col("metric").isin(list(VINTAGE_METRICS))).groupBy("area_code", "year", "month").agg(*measures)

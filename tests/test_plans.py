@@ -5,8 +5,9 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.plans import cleaning, daily, features, ingest, profiling
+from panelkit.plans import cleaning, daily, features, ingest, profiling, reports
 from panelkit.plans.common import panel, rates
 from tests.oracle import data_dir
 
@@ -48,3 +49,12 @@ def test_row_level_jobs_stay_in_the_jvm_and_partitioned(spark, job):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in text
     assert "SinglePartition" not in text
+
+
+def test_vintages_take_more_partitions_for_more_observations(spark, monkeypatch):
+    monkeypatch.setattr(reports, "VINTAGE_ROWS", 500)
+    d = data_dir("sf0.01")
+    parts = spark.read.parquet(f"{d}/observations.parquet").count() // 500
+    assert parts > 20
+    files = reports.panel_vintages(spark, d).select(F.input_file_name()).distinct().count()
+    assert files > parts / 2
