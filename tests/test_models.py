@@ -139,3 +139,9 @@ def test_feature_stage_forecaster_beats_train_mean(spark):
     model_mse = np.mean([r.residual ** 2 for r in bt])
     mean_mse = np.mean([(r.actual - mean) ** 2 for r in bt])
     assert bt and model_mse < mean_mse and all(math.isfinite(r.predicted) for r in bt)
+
+
+def test_forest_of_the_imputer_keeps_the_node_of_each_row(spark):
+    holed = planted(spark, 60).withColumn("y", F.when(F.col("year") % 3 != 0, F.col("y")))
+    imp = impute.ModelImputer("y", ["a", "b"], num_trees=3).fit(holed)
+    assert imp.model.stages[-1].getCacheNodeIds()
